@@ -1,0 +1,50 @@
+"""Joins of large rows against small statistics or dimension tables.
+
+The small side is written once, counted, and broadcast only when its row count
+is proven to be under the limit; above it the join falls back to a shuffle
+join, where adaptive execution splits skewed keys. Broadcasting the small side
+also means a hot key (one city holding a third of all listings) never lands in
+a single task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from immostar.workspace import Workspace
+
+BROADCAST_ROWS = 1_000_000
+
+
+def checked_broadcast(small: DataFrame, ws: Workspace | None, name: str, max_rows: int = BROADCAST_ROWS):
+    """Materialize ``small`` (when a workspace is given) and return (frame, row_count, broadcastable)."""
+    if ws is not None:
+        small = ws.materialize(small, name)
+    n = small.count()
+    return small, n, n <= max_rows
+
+
+def lookup_join(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str] | Column,
+    how: str = "left",
+    ws: Workspace | None = None,
+    name: str = "lookup",
+    max_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``big`` with ``small`` on ``on``, broadcasting ``small`` only behind a row-count check."""
+    small, _, ok = checked_broadcast(small, ws, name, max_rows)
+    return big.join(F.broadcast(small) if ok else small, on, how)
+
+
+def null_safe_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
+    """Equality on every (left column, right column) pair where null equals null."""
+    cond = None
+    for a, b in pairs:
+        c = left[a].eqNullSafe(right[b])
+        cond = c if cond is None else cond & c
+    return cond
