@@ -28,13 +28,13 @@ from immostar.workspace import Workspace
 DIMENSION_ORDER = ("dim_date", "dim_localisation", "dim_bien", "dim_transaction", "dim_prix")
 STAR_ORDER = (*DIMENSION_ORDER, "fait_annonce", "rejects")
 
-# name -> (id column, attributes, how the cleaned rows provide them)
+# name -> (id column, attributes, cleaned column of each attribute when it is named differently)
 DIMENSIONS = {
-    "dim_date": ("date_id", R.DATE_ATTRS, [F.col(c) for c in R.DATE_ATTRS]),
-    "dim_localisation": ("localisation_id", R.LOCATION_ATTRS, [F.col(c) for c in R.LOCATION_ATTRS]),
-    "dim_bien": ("bien_id", R.PROPERTY_ATTRS, [F.col(c) for c in R.PROPERTY_ATTRS]),
-    "dim_transaction": ("transaction_id", ("type_transaction",), [F.col("transaction").alias("type_transaction")]),
-    "dim_prix": ("prix_id", ("categorie_prix",), [F.col("categorie_prix")]),
+    "dim_date": ("date_id", R.DATE_ATTRS, {}),
+    "dim_localisation": ("localisation_id", R.LOCATION_ATTRS, {}),
+    "dim_bien": ("bien_id", R.PROPERTY_ATTRS, {}),
+    "dim_transaction": ("transaction_id", ("type_transaction",), {"type_transaction": "transaction"}),
+    "dim_prix": ("prix_id", ("categorie_prix",), {}),
 }
 
 
@@ -160,9 +160,9 @@ def incremental_load(paths: Mapping[str, str], accepted: DataFrame, ws: Workspac
     """
     spark = accepted.sparkSession
     for name in DIMENSION_ORDER:
-        id_col, attrs, select = DIMENSIONS[name]
+        id_col, attrs, source = DIMENSIONS[name]
         existing = spark.read.parquet(paths[name])
-        batch = accepted.select(*select)
+        batch = accepted.select(*[F.col(source.get(a, a)).alias(a) for a in attrs])
         fresh = ws.materialize(new_members(batch, existing, id_col, attrs, ws, name), f"{name}_append")
         append_table(fresh, paths[name])
     dims = {name: spark.read.parquet(paths[name]) for name in DIMENSION_ORDER}
