@@ -13,15 +13,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space as Python's str.isspace() sees it: the Unicode White_Space
-# property plus the four ASCII information separators.
+# property plus the four ASCII information separators. Code points, in order.
+WHITESPACE: str = "".join(
+    chr(c)
+    for c in (
+        *range(0x09, 0x0E),
+        *range(0x1C, 0x21),
+        0x85,
+        0xA0,
+        0x1680,
+        *range(0x2000, 0x200B),
+        0x2028,
+        0x2029,
+        0x202F,
+        0x205F,
+        0x3000,
+    )
+)
 _SPACE_CLASS = r"[\s\x{1C}-\x{1F}]"
-_EDGE_SPACE = rf"(?U)^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
 SPACE_RUN = rf"(?U){_SPACE_CLASS}+"
 
 
 def strip_unicode(c: Column) -> Column:
     """Remove every Unicode white-space character at both ends (tabs, no-break spaces...)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def title_case(c: Column) -> Column:

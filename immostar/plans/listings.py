@@ -26,7 +26,7 @@ from immostar.functions.features import (
 )
 from immostar.functions.numeric import coerce_numeric, round_half_even_int
 from immostar.functions.text import capitalize_first, standardize_label, title_case
-from immostar.functions.tokens import nullify_text_columns
+from immostar.functions.tokens import nullify_missing, nullify_text_columns
 from immostar.operators.dedup import dedup_first
 from immostar.operators.dimensions import build_dimension, lookup_key
 from immostar.operators.fill import fill_group_median, fill_group_mode, fill_median_cascade, fill_with_latest
@@ -120,7 +120,7 @@ def price_per_m2(price_col, surface_col):
 
 def deduplicate(feed: DataFrame) -> DataFrame:
     """The first row of each listing id in feed order; all missing ids are one id."""
-    return dedup_first(feed, F.col("annonce_id"), "_row_id")
+    return dedup_first(feed, nullify_missing(F.col("annonce_id")), "_row_id")
 
 
 def impute(deduped: DataFrame, ws: Workspace | None) -> DataFrame:
@@ -172,7 +172,7 @@ def clean_listings(raw: DataFrame, ws: Workspace, exact: bool = True) -> DataFra
     The deduplicated rows are written once: every statistic reads them, and the
     lineage of the final projection starts there.
     """
-    deduped = ws.materialize(deduplicate(prepare_feed(raw)), "deduplicated")
+    deduped = ws.materialize(prepare_feed(deduplicate(raw)), "deduplicated")
     return finish(remove_outliers(impute(deduped, ws), exact))
 
 
@@ -217,58 +217,68 @@ def accepted_rows(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(cond)
 
 
-def build_dimensions(accepted: DataFrame, ws: Workspace) -> dict[str, DataFrame]:
-    """The five dimensions of the accepted rows, each numbered 1..n in attribute order."""
-    return {
-        "dim_date": build_dimension(accepted, R.DATE_ATTRS, "date_id", ws, "dim_date"),
-        "dim_localisation": build_dimension(accepted, R.LOCATION_ATTRS, "localisation_id", ws, "dim_localisation"),
-        "dim_bien": build_dimension(accepted, R.PROPERTY_ATTRS, "bien_id", ws, "dim_bien"),
-        "dim_transaction": build_dimension(
-            accepted.select(F.col("transaction").alias("type_transaction")),
-            ("type_transaction",),
-            "transaction_id",
-            ws,
-            "dim_transaction",
-        ),
-        "dim_prix": build_dimension(accepted, ("categorie_prix",), "prix_id", ws, "dim_prix"),
+def build_dimensions(accepted: DataFrame, ws: Workspace) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """The five dimensions of the accepted rows, each numbered 1..n in attribute order, and their sizes."""
+    specs = {
+        "dim_date": (accepted, R.DATE_ATTRS, "date_id"),
+        "dim_localisation": (accepted, R.LOCATION_ATTRS, "localisation_id"),
+        "dim_bien": (accepted, R.PROPERTY_ATTRS, "bien_id"),
+        "dim_transaction": (accepted.select(F.col("transaction").alias("type_transaction")), ("type_transaction",), "transaction_id"),
+        "dim_prix": (accepted, ("categorie_prix",), "prix_id"),
     }
+    dims, sizes = {}, {}
+    for name, (rows, attrs, id_col) in specs.items():
+        dims[name], sizes[name] = build_dimension(rows, attrs, id_col, ws, name)
+    return dims, sizes
 
 
-def lookup_date(df, dim, ws):
-    return lookup_key(df, dim, [("date_publication", "date_publication")], "date_id", ws, "dim_date")
+def lookup_date(df, dim, ws, rows=None):
+    return lookup_key(df, dim, [("date_publication", "date_publication")], "date_id", ws, "dim_date", unique=rows is not None, dim_rows=rows)
 
 
-def lookup_location(df, dim, ws):
-    return lookup_key(df, dim, [("ville", "ville"), ("quartier", "quartier")], "localisation_id", ws, "dim_localisation")
+def lookup_location(df, dim, ws, rows=None):
+    pairs = [("ville", "ville"), ("quartier", "quartier")]
+    return lookup_key(df, dim, pairs, "localisation_id", ws, "dim_localisation", unique=rows is not None, dim_rows=rows)
 
 
-def lookup_property(df, dim, ws):
-    return lookup_key(df, dim, [(a, a) for a in R.PROPERTY_ATTRS], "bien_id", ws, "dim_bien")
+def lookup_property(df, dim, ws, rows=None):
+    pairs = [(a, a) for a in R.PROPERTY_ATTRS]
+    return lookup_key(df, dim, pairs, "bien_id", ws, "dim_bien", unique=rows is not None, dim_rows=rows)
 
 
-def lookup_transaction(df, dim, ws):
-    return lookup_key(df, dim, [("transaction", "type_transaction")], "transaction_id", ws, "dim_transaction")
+def lookup_transaction(df, dim, ws, rows=None):
+    pairs = [("transaction", "type_transaction")]
+    return lookup_key(df, dim, pairs, "transaction_id", ws, "dim_transaction", unique=rows is not None, dim_rows=rows)
 
 
-def lookup_price_tier(df, dim, ws):
-    return lookup_key(df, dim, [("categorie_prix", "categorie_prix")], "prix_id", ws, "dim_prix")
+def lookup_price_tier(df, dim, ws, rows=None):
+    pairs = [("categorie_prix", "categorie_prix")]
+    return lookup_key(df, dim, pairs, "prix_id", ws, "dim_prix", unique=rows is not None, dim_rows=rows)
 
 
-def build_fact(accepted: DataFrame, dims: dict[str, DataFrame], ws: Workspace) -> DataFrame:
-    """One fact per accepted listing: the five dimension keys, the price and the price per m²."""
-    df = lookup_date(accepted, dims["dim_date"], ws)
-    df = lookup_location(df, dims["dim_localisation"], ws)
-    df = lookup_property(df, dims["dim_bien"], ws)
-    df = lookup_transaction(df, dims["dim_transaction"], ws)
-    df = lookup_price_tier(df, dims["dim_prix"], ws)
+def build_fact(
+    accepted: DataFrame, dims: dict[str, DataFrame], ws: Workspace, sizes: dict[str, int] | None = None
+) -> DataFrame:
+    """One fact per accepted listing: the five dimension keys, the price and the price per m².
+
+    ``sizes`` (rows per dimension) marks the dimensions as built by
+    :func:`build_dimensions`: unique on their attributes, with a known size.
+    Without it each dimension is reduced to one id per key and counted.
+    """
+    sizes = sizes or {}
+    df = lookup_date(accepted, dims["dim_date"], ws, sizes.get("dim_date"))
+    df = lookup_location(df, dims["dim_localisation"], ws, sizes.get("dim_localisation"))
+    df = lookup_property(df, dims["dim_bien"], ws, sizes.get("dim_bien"))
+    df = lookup_transaction(df, dims["dim_transaction"], ws, sizes.get("dim_transaction"))
+    df = lookup_price_tier(df, dims["dim_prix"], ws, sizes.get("dim_prix"))
     return df.select("annonce_id", *R.FACT_KEYS, "prix", F.col("prix_par_m2").alias("prix_m2"))
 
 
 def build_star(cleaned: DataFrame, ws: Workspace) -> Star:
     """Refuse incomplete rows, then build the dimensions and the fact from the accepted ones."""
     accepted = accepted_rows(cleaned)
-    dims = {name: ws.materialize(df, name) for name, df in build_dimensions(accepted, ws).items()}
-    fact = build_fact(accepted, dims, ws)
+    dims, sizes = build_dimensions(accepted, ws)
+    fact = build_fact(accepted, dims, ws, sizes)
     return Star(fait_annonce=fact, rejects=star_rejects(cleaned), **dims)
 
 

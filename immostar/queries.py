@@ -108,7 +108,7 @@ def shared_accepted(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shared_dimensions(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
     def build():
         ws = workspace(spark, sf_dir, "shared").child(spark.sparkContext.applicationId)
-        dims = L.build_dimensions(shared_accepted(spark, sf_dir), ws)
+        dims, _ = L.build_dimensions(shared_accepted(spark, sf_dir), ws)
         return {k: overwrite_table(v, ws.path(k)) for k, v in dims.items()}
 
     return _shared_table(spark, sf_dir, "dimensions", build)
