@@ -38,3 +38,31 @@ def flag_duplicates(df: DataFrame, key: Column, order: str = "_row_id") -> DataF
     return rows.join(firsts, rows[order] == firsts["_first_id"], "left").select(
         rows[order], F.col("_first_id").isNull().alias("is_duplicate")
     )
+
+
+def duplicate_kinds(df: DataFrame, key: Column, order: str = "_row_id") -> DataFrame:
+    """``kind``, ``row_count``: rows after the first of their key, as exact copies or as changed re-posts.
+
+    An exact copy equals the key's first row in every column but ``order``.
+    Computed by grouping on (key, content) and then on the key, with partial
+    aggregation at both levels: no row is joined back, and a hot key is
+    combined map-side.
+    """
+    content = [c for c in df.columns if c != order]
+    groups = df.groupBy(key.alias("_k"), *content).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(order).alias("_first")
+    )
+    per_key = groups.groupBy("_k").agg(
+        F.sum("_n").alias("_total"), F.min(F.struct(F.col("_first"), F.col("_n"))).alias("_head")
+    )
+    totals = per_key.agg(
+        F.sum(F.col("_head._n") - 1).alias("exact_copy"), F.sum(F.col("_total") - F.col("_head._n")).alias("repost")
+    )
+    return totals.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("exact_copy").alias("kind"), F.coalesce(F.col("exact_copy"), F.lit(0)).cast("long").alias("row_count")),
+                F.struct(F.lit("repost").alias("kind"), F.coalesce(F.col("repost"), F.lit(0)).cast("long").alias("row_count")),
+            )
+        )
+    )

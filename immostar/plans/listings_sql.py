@@ -369,3 +369,16 @@ PRICE_PER_M2_QUICK_SQL = _with(
     + " AND ".join(_inside(c) for c in R.FENCE_COLUMNS)
     + " GROUP BY ALL",
 )
+DUPLICATE_KINDS_SQL = (
+    "WITH r AS (SELECT *, first_value(md5(CAST(struct_pack(annonce_id, date_publication, titre, ville, quartier, type_bien, "
+    '"transaction", prix, surface, nb_chambres, nb_salles_bain, etage, annee_construction, recu_le) AS VARCHAR))) '
+    f"OVER (PARTITION BY {nz('annonce_id')} ORDER BY _row_id) AS h0, "
+    "md5(CAST(struct_pack(annonce_id, date_publication, titre, ville, quartier, type_bien, "
+    '"transaction", prix, surface, nb_chambres, nb_salles_bain, etage, annee_construction, recu_le) AS VARCHAR)) AS h, '
+    f"row_number() OVER (PARTITION BY {nz('annonce_id')} ORDER BY _row_id) AS rn FROM annonces_raw) "
+    "SELECT 'exact_copy' AS kind, CAST(count(*) FILTER (WHERE rn > 1 AND h = h0) AS BIGINT) AS row_count FROM r "
+    "UNION ALL SELECT 'repost', CAST(count(*) FILTER (WHERE rn > 1 AND h <> h0) AS BIGINT) FROM r"
+)
+REJECTS_BY_REASON_SQL = _with(
+    STAR_CTES, "SELECT reason, count(*) AS row_count FROM (SELECT unnest(reasons) AS reason FROM rejects) GROUP BY reason"
+)

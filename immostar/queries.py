@@ -19,7 +19,7 @@ from immostar.functions.dates import date_parts, date_to_string, parse_date
 from immostar.functions.numeric import round_half_even_int
 from immostar.functions.tokens import nullify_missing, nullify_text_columns
 from immostar.operators import profiling as P
-from immostar.operators.dedup import dedup_first, flag_duplicates
+from immostar.operators.dedup import dedup_first, duplicate_kinds, flag_duplicates
 from immostar.operators.fill import fill_group_median, fill_group_mode, fill_median_cascade, fill_with_latest
 from immostar.operators.ordering import dense_positions, ordered_fill
 from immostar.operators.outliers import fences, inside, iqr_filter, iqr_flags
@@ -198,6 +198,11 @@ def flag_duplicates_job(spark, sf_dir):
     return flag_duplicates(read_feed(spark, sf_dir), nullify_missing(F.col("annonce_id")), "_row_id")
 
 
+def duplicate_kinds_job(spark, sf_dir):
+    """How many feed rows repeat an earlier listing id: exact copies versus re-posts with changes."""
+    return duplicate_kinds(read_feed(spark, sf_dir), nullify_missing(F.col("annonce_id")), "_row_id")
+
+
 def fill_latest_date_job(spark, sf_dir):
     """Deduplicated listings with missing dates set to the latest date among them."""
     deduped = L.deduplicate(prepared_feed(spark, sf_dir))
@@ -427,6 +432,12 @@ def star_rejects_job(spark, sf_dir):
     return overwrite_table(L.star_rejects(shared_cleaned(spark, sf_dir)), ws.path("rejects"))
 
 
+def rejects_by_reason_job(spark, sf_dir):
+    """Refused cleaned listings per missing required value (a row lacking two values counts under both)."""
+    rejects = L.star_rejects(shared_cleaned(spark, sf_dir))
+    return rejects.select(F.explode("reasons").alias("reason")).groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
+
+
 def _dimension_job(spark, sf_dir, name):
     ws = workspace(spark, sf_dir, name)
     return overwrite_table(shared_dimensions(spark, sf_dir)[name], ws.path(name))

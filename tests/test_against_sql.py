@@ -29,6 +29,7 @@ CASES = [
     (Q.date_parts_job, LS.DATE_PARTS_SQL),
     (Q.dedup_first_job, LS.DEDUP_FIRST_SQL),
     (Q.flag_duplicates_job, LS.FLAG_DUPLICATES_SQL),
+    (Q.duplicate_kinds_job, LS.DUPLICATE_KINDS_SQL),
     (Q.fill_latest_date_job, LS.FILL_LATEST_DATE_SQL),
     (Q.fill_forward_job, LS.FILL_FORWARD_SQL),
     (Q.fill_backward_job, LS.FILL_BACKWARD_SQL),
@@ -58,6 +59,7 @@ CASES = [
     (Q.select_rename_job, LS.SELECT_RENAME_SQL),
     (Q.price_per_m2_quick_job, LS.PRICE_PER_M2_QUICK_SQL),
     (Q.star_rejects_job, LS.STAR_REJECTS_SQL),
+    (Q.rejects_by_reason_job, LS.REJECTS_BY_REASON_SQL),
     (Q.dim_date_job, LS.DIM_DATE_SQL),
     (Q.dim_location_job, LS.DIM_LOCATION_SQL),
     (Q.dim_property_job, LS.DIM_PROPERTY_SQL),
