@@ -120,7 +120,7 @@ def listing_job(raw: DataFrame, ws: Workspace) -> ListingRun:
     """
     staging = overwrite_table(nullify_text_columns(raw), ws.path("staging_annonces"))
     deduped = ws.materialize(L.prepare_feed(L.deduplicate(staging)), "deduplicated")
-    cleaned = overwrite_table(L.finish(L.remove_outliers(L.impute(deduped, ws))), ws.path("cleaned_annonces"))
+    cleaned = overwrite_table(L.finish(L.remove_outliers(L.impute(deduped, ws), ws=ws)), ws.path("cleaned_annonces"))
     write_csv(cleaned, ws.path("cleaned_annonces_csv"))
     store = StarStore(ws.spark, ws.path("star"))
     version = publish_star(L.build_star(cleaned, ws), store)

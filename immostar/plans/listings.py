@@ -134,9 +134,9 @@ def impute(deduped: DataFrame, ws: Workspace | None) -> DataFrame:
     return fill_median_cascade(df, "ville", "annee_construction", ws)
 
 
-def remove_outliers(imputed: DataFrame, exact: bool = True) -> DataFrame:
+def remove_outliers(imputed: DataFrame, exact: bool = True, ws: Workspace | None = None) -> DataFrame:
     """Rows inside all three fences, computed once over the same imputed rows."""
-    return iqr_filter(imputed, list(R.FENCE_COLUMNS), R.IQR_FACTOR, exact)
+    return iqr_filter(imputed, list(R.FENCE_COLUMNS), R.IQR_FACTOR, exact, ws)
 
 
 def finish(kept: DataFrame) -> DataFrame:
@@ -173,7 +173,7 @@ def clean_listings(raw: DataFrame, ws: Workspace, exact: bool = True) -> DataFra
     lineage of the final projection starts there.
     """
     deduped = ws.materialize(prepare_feed(deduplicate(raw)), "deduplicated")
-    return finish(remove_outliers(impute(deduped, ws), exact))
+    return finish(remove_outliers(impute(deduped, ws), exact, ws))
 
 
 # --- star schema ------------------------------------------------------------------------------

@@ -265,14 +265,14 @@ def fill_median_cascade_job(spark, sf_dir):
 def iqr_flag_job(spark, sf_dir):
     """Per feed row, whether price, area and bedrooms lie inside their interquartile fences."""
     df = prepared_feed(spark, sf_dir).select("_row_id", *R.FENCE_COLUMNS)
-    flagged = iqr_flags(df, list(R.FENCE_COLUMNS), R.IQR_FACTOR)
+    flagged = iqr_flags(df, list(R.FENCE_COLUMNS), R.IQR_FACTOR, ws=workspace(spark, sf_dir, "iqr_flag"))
     return flagged.select("_row_id", *[f"{c}_ok" for c in R.FENCE_COLUMNS])
 
 
 def iqr_filter_job(spark, sf_dir):
     """Feed rows whose price, area and bedrooms all lie inside fences computed over all rows."""
     df = prepared_feed(spark, sf_dir).select("_row_id", *R.FENCE_COLUMNS)
-    return iqr_filter(df, list(R.FENCE_COLUMNS), R.IQR_FACTOR)
+    return iqr_filter(df, list(R.FENCE_COLUMNS), R.IQR_FACTOR, ws=workspace(spark, sf_dir, "iqr_filter"))
 
 
 def iqr_filter_approx_job(spark, sf_dir):
@@ -412,7 +412,7 @@ def price_per_m2_quick_job(spark, sf_dir):
     """Mean price per m² by standardised city and transaction, straight from the feed."""
     deduped = L.deduplicate(prepared_feed(spark, sf_dir))
     df = deduped.withColumn("transaction", L.transaction_from_price(F.col("transaction"), F.col("prix")))
-    kept = iqr_filter(df, list(R.FENCE_COLUMNS), R.IQR_FACTOR)
+    kept = iqr_filter(df, list(R.FENCE_COLUMNS), R.IQR_FACTOR, ws=workspace(spark, sf_dir, "price_per_m2_quick"))
     out = kept.select(
         L.standardize_city(F.col("ville")).alias("ville"),
         L.standardize_transaction(F.col("transaction")).alias("transaction"),

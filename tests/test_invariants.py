@@ -15,6 +15,7 @@ from immostar import queries as Q
 from immostar.functions.dates import parse_date
 from immostar.functions.numeric import coerce_numeric
 from immostar.operators.ordering import dense_positions, ordered_fill
+from immostar.operators.outliers import quartiles
 from immostar.plans import listings as L
 from immostar.plans.jobs import QualityGateError, gate_and_publish, incremental_load, publish_star
 from immostar.sources.csv import read_csv, scan_listing_csv, write_csv
@@ -200,3 +201,13 @@ def test_cleaning_plan_has_no_python_step(spark, odd):
     ws = ws_for(spark, "plan")
     plan = L.clean_listings(Q.read_feed(spark, odd), ws)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_ranked_quantiles_match_the_in_memory_ones(spark, odd):
+    df = L.prepare_feed(Q.read_feed(spark, odd))
+    cols = ["prix", "surface", "nb_chambres", "etage"]
+    in_memory = quartiles(df, cols).first()
+    ranked = quartiles(df, cols, ws=ws_for(spark, "quantiles"), in_memory_distinct=0).first()
+    assert in_memory.asDict() == ranked.asDict()
+    one = spark.createDataFrame([(7.0,), (None,)], "prix double")
+    assert list(quartiles(one, ["prix"], ws=ws_for(spark, "q1"), in_memory_distinct=0).first()) == [7.0, 7.0]
