@@ -264,15 +264,17 @@ def fill_median_cascade_job(spark, sf_dir):
 
 def iqr_flag_job(spark, sf_dir):
     """Per feed row, whether price, area and bedrooms lie inside their interquartile fences."""
-    df = prepared_feed(spark, sf_dir).select("_row_id", *R.FENCE_COLUMNS)
-    flagged = iqr_flags(df, list(R.FENCE_COLUMNS), R.IQR_FACTOR, ws=workspace(spark, sf_dir, "iqr_flag"))
+    ws = workspace(spark, sf_dir, "iqr_flag")
+    df = ws.materialize(prepared_feed(spark, sf_dir).select("_row_id", *R.FENCE_COLUMNS), "parsed")
+    flagged = iqr_flags(df, list(R.FENCE_COLUMNS), R.IQR_FACTOR, ws=ws)
     return flagged.select("_row_id", *[f"{c}_ok" for c in R.FENCE_COLUMNS])
 
 
 def iqr_filter_job(spark, sf_dir):
     """Feed rows whose price, area and bedrooms all lie inside fences computed over all rows."""
-    df = prepared_feed(spark, sf_dir).select("_row_id", *R.FENCE_COLUMNS)
-    return iqr_filter(df, list(R.FENCE_COLUMNS), R.IQR_FACTOR, ws=workspace(spark, sf_dir, "iqr_filter"))
+    ws = workspace(spark, sf_dir, "iqr_filter")
+    df = ws.materialize(prepared_feed(spark, sf_dir).select("_row_id", *R.FENCE_COLUMNS), "parsed")
+    return iqr_filter(df, list(R.FENCE_COLUMNS), R.IQR_FACTOR, ws=ws)
 
 
 def iqr_filter_approx_job(spark, sf_dir):
@@ -325,7 +327,9 @@ def table_shape_job(spark, sf_dir):
 
 def describe_numeric_job(spark, sf_dir):
     """Count, mean, deviation, min, exact quartiles and max of each numeric column."""
-    return P.describe_numeric(prepared_feed(spark, sf_dir), list(R.NUMERIC_COLUMNS))
+    ws = workspace(spark, sf_dir, "describe_numeric")
+    parsed = ws.materialize(prepared_feed(spark, sf_dir).select(*R.NUMERIC_COLUMNS), "parsed")
+    return P.describe_numeric(parsed, list(R.NUMERIC_COLUMNS), ws=ws)
 
 
 def describe_numeric_approx_job(spark, sf_dir):
@@ -410,9 +414,11 @@ def select_rename_job(spark, sf_dir):
 
 def price_per_m2_quick_job(spark, sf_dir):
     """Mean price per m² by standardised city and transaction, straight from the feed."""
-    deduped = L.deduplicate(prepared_feed(spark, sf_dir))
+    ws = workspace(spark, sf_dir, "price_per_m2_quick")
+    needed = ["_row_id", "annonce_id", "ville", "transaction", *R.FENCE_COLUMNS]
+    deduped = ws.materialize(L.prepare_feed(L.deduplicate(read_feed(spark, sf_dir).select(*needed))), "deduplicated")
     df = deduped.withColumn("transaction", L.transaction_from_price(F.col("transaction"), F.col("prix")))
-    kept = iqr_filter(df, list(R.FENCE_COLUMNS), R.IQR_FACTOR, ws=workspace(spark, sf_dir, "price_per_m2_quick"))
+    kept = iqr_filter(df, list(R.FENCE_COLUMNS), R.IQR_FACTOR, ws=ws)
     out = kept.select(
         L.standardize_city(F.col("ville")).alias("ville"),
         L.standardize_transaction(F.col("transaction")).alias("transaction"),

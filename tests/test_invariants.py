@@ -211,3 +211,13 @@ def test_ranked_quantiles_match_the_in_memory_ones(spark, odd):
     assert in_memory.asDict() == ranked.asDict()
     one = spark.createDataFrame([(7.0,), (None,)], "prix double")
     assert list(quartiles(one, ["prix"], ws=ws_for(spark, "q1"), in_memory_distinct=0).first()) == [7.0, 7.0]
+
+
+def test_ranked_summary_matches_the_in_memory_one(spark, odd):
+    from immostar.operators.profiling import describe_numeric
+
+    df = L.prepare_feed(Q.read_feed(spark, odd))
+    cols = ["prix", "etage"]
+    a = sorted(describe_numeric(df, cols).collect())
+    b = sorted(describe_numeric(df, cols, ws=ws_for(spark, "describe"), in_memory_distinct=0).collect())
+    assert a == b
