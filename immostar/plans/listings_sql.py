@@ -382,3 +382,9 @@ DUPLICATE_KINDS_SQL = (
 REJECTS_BY_REASON_SQL = _with(
     STAR_CTES, "SELECT reason, count(*) AS row_count FROM (SELECT unnest(reasons) AS reason FROM rejects) GROUP BY reason"
 )
+ARRIVAL_DELAY_SQL = (
+    "SELECT CAST(year(d) AS INTEGER) AS annee, CAST(month(d) AS INTEGER) AS mois, count(*) AS listings, "
+    "avg(datediff('day', d, CAST(recu_le AS DATE))) AS mean_delay_days, "
+    "count(*) FILTER (WHERE datediff('day', d, CAST(recu_le AS DATE)) > 30) AS late_listings "
+    f"FROM (SELECT {parse_day('date_publication')} AS d, recu_le FROM ({DEDUP_FIRST_SQL})) GROUP BY ALL"
+)

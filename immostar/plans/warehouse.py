@@ -220,6 +220,17 @@ def price_per_m2_by_city(wh: Warehouse, ws: Workspace | None = None) -> DataFram
     )
 
 
+def price_per_m2_by_region(wh: Warehouse, regions: DataFrame, ws: Workspace | None = None) -> DataFrame:
+    """Count, priced count and mean price per m² per (region, transaction type); unknown cities form the null region."""
+    df = lookup_join(located_facts(wh, ws), regions.select("ville", "region"), "ville", "left", ws, "m2_regions")
+    df = lookup_join(df, wh.dim_transaction.select("transaction_id", "type_transaction"), "transaction_id", "inner", ws, "m2r_trans")
+    return df.groupBy("region", "type_transaction").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count("prix_m2").alias("priced"),
+        F.avg("prix_m2").alias("mean_price_m2"),
+    )
+
+
 def property_type_mix(wh: Warehouse, ws: Workspace | None = None) -> DataFrame:
     """Count and share per property type over facts with a property row."""
     df = lookup_join(wh.fact, wh.dim_bien.select("bien_id", "type_bien"), "bien_id", "inner", ws, "mix_bien")

@@ -112,3 +112,8 @@ STAR_FLAT_VIEW_SQL = (
     "LEFT JOIN dw_localisation l ON f.localisation_id = l.localisation_id LEFT JOIN dw_bien b ON f.bien_id = b.bien_id "
     "LEFT JOIN dw_transaction t ON f.transaction_id = t.transaction_id LEFT JOIN dw_prix p ON f.prix_id = p.prix_id"
 )
+PRICE_PER_M2_BY_REGION_SQL = (
+    f"WITH j AS ({_LOCATED}) SELECT r.region, t.type_transaction, count(*) AS listings, count(j.prix_m2) AS priced, "
+    "avg(j.prix_m2) AS mean_price_m2 FROM j LEFT JOIN villes_regions r ON j.ville = r.ville "
+    "JOIN dw_transaction t ON j.transaction_id = t.transaction_id GROUP BY ALL"
+)

@@ -666,6 +666,25 @@ def listings_by_region_job(spark, sf_dir):
     return W.listings_by_region(read_warehouse(spark, sf_dir), regions, workspace(spark, sf_dir, "listings_by_region"))
 
 
+def price_per_m2_by_region_job(spark, sf_dir):
+    """Count and mean price per m² by region and transaction type."""
+    regions = spark.read.parquet(table_path(sf_dir, REGIONS))
+    return W.price_per_m2_by_region(read_warehouse(spark, sf_dir), regions, workspace(spark, sf_dir, "price_per_m2_by_region"))
+
+
+def arrival_delay_job(spark, sf_dir):
+    """Per publication month of the deduplicated feed: listings, mean days from publication to reception, and late arrivals (over 30 days)."""
+    deduped = L.deduplicate(read_feed(spark, sf_dir))
+    day = parse_date(F.col("date_publication"))
+    delay = F.datediff(F.to_date(F.col("recu_le")), day)
+    rows = deduped.select(F.year(day).cast("int").alias("annee"), F.month(day).cast("int").alias("mois"), delay.alias("_d"))
+    return rows.groupBy("annee", "mois").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg("_d").alias("mean_delay_days"),
+        F.count_if(F.col("_d") > 30).alias("late_listings"),
+    )
+
+
 def price_distribution_job(spark, sf_dir):
     """Counts per transaction type, price tier and equal-width price bucket."""
     return W.price_distribution(read_warehouse(spark, sf_dir), workspace(spark, sf_dir, "price_distribution"))

@@ -90,6 +90,8 @@ CASES = [
     (Q.listings_by_city_job, WS.LISTINGS_BY_CITY_SQL),
     (Q.listings_by_region_job, WS.LISTINGS_BY_REGION_SQL),
     (Q.price_distribution_job, WS.PRICE_DISTRIBUTION_SQL),
+    (Q.price_per_m2_by_region_job, WS.PRICE_PER_M2_BY_REGION_SQL),
+    (Q.arrival_delay_job, LS.ARRIVAL_DELAY_SQL),
     (Q.price_trend_job, WS.PRICE_TREND_SQL),
     (Q.price_per_m2_by_city_job, WS.PRICE_PER_M2_BY_CITY_SQL),
     (Q.property_type_mix_job, WS.PROPERTY_TYPE_MIX_SQL),
