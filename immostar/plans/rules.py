@@ -1,4 +1,4 @@
-"""Constants of the listings job: column contract, synonym maps, thresholds and labels.
+"""Constants of the listings job: column layout, synonym maps, thresholds and labels.
 
 These values decide the published results, so they are kept together, in
 natural order, and passed to the generic operators as parameters.

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from immostar.functions.text import strip_unicode
 from immostar.functions.tokens import nullify_text_columns
 from immostar.operators.ordering import dense_positions
 from immostar.workspace import Workspace
@@ -119,15 +118,3 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .csv(path)
     )
 
-
-__all__ = [
-    "read_text_csv",
-    "normalize_headers",
-    "normalize_name",
-    "header_names",
-    "number_lines",
-    "scan_listing_csv",
-    "write_csv",
-    "read_csv",
-    "strip_unicode",
-]
