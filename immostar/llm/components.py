@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immostar.llm.storage import saved
+from immostar.llm.storage import forget, saved
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -28,7 +28,9 @@ def components(links: DataFrame) -> DataFrame:
         larger = directed("b", "m", both.join(least, "a").where("b > a"))
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         smaller = larger.join(least, "a").select("b", "m").union(least.select("a", "m"))
-        links, before = saved(directed("b", "m", smaller), "links"), now
+        after = saved(directed("b", "m", smaller), "links")
+        forget(links)
+        links, before = after, now
     return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from immostar.llm.components import components, local_roots
 from immostar.llm.storage import saved, tiles
+from immostar.llm.training import bounded_sample
 from immostar.llm.vectors import matrix, usable
 
 #: Longest code, and bits in each substring of it.
@@ -94,7 +95,7 @@ def near_duplicates(vectors: DataFrame, *, least: float = 0.93, vec_id: str = "v
         usable_rows.where(F.size("vector") == length).groupBy("label", "vector").agg(F.count("*").alias("copies")).withColumn("node", F.monotonically_increasing_id()),
         "vectors",
     )
-    sample = matrix(distinct.orderBy(F.xxhash64("vector")).limit(SAMPLE_ROWS).select("vector").toPandas()["vector"])
+    sample = matrix(bounded_sample(distinct.select("vector"), SAMPLE_ROWS, F.xxhash64("vector"))["vector"])
     mean, projection = learn_rotation(sample / np.linalg.norm(sample, axis=1, keepdims=True))
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

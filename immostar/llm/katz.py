@@ -19,10 +19,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from immostar.llm.storage import saved
+from immostar.llm.storage import forget, saved
 from immostar.llm.training import fold
 
 #: The token after the last word of a text. It also stands before the first.
@@ -30,9 +30,9 @@ END = np.uint64(0x5851F42D4C957F2D)
 #: Counts up to this one are discounted. Pairs seen less often than PAIR_COUNT are left to backoff.
 DISCOUNTED, PAIR_COUNT = 5, 2
 #: The most frequent entries of the model that every task holds; the rest are joined.
-HELD_ENTRIES = 400_000
+HELD_ENTRIES = 1_000_000
 #: Bytes of text that are hashed together.
-TOGETHER = 4_000_000
+TOGETHER = 1_500_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
@@ -159,29 +159,37 @@ class Model:
         least = 1 / (self.tokens + self.distinct + 1)
         self.unknown = max(1 - kept / self.tokens, least) if self.tokens else 1.0
         scale = (1 - self.unknown) / kept if kept else 0.0
+        written = [words]
         words = words.withColumn("p", _discounted("n", factors) * scale)
 
         counts = Observation()
         pairs = docs.mapInArrow(_counted_pairs, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
         pairs = saved(pairs.observe(counts, *_seen()).where(F.col("n") >= PAIR_COUNT), "pairs")
+        written.append(pairs)
         factors = discounts([counts.get[f"n{r}"] for r in range(1, DISCOUNTED + 2)])
         history = words.select(F.col("word").alias("before"), F.col("n").alias("total"))
-        pairs = pairs.join(words.select("word", "p"), "word").join(history, "before").select("before", "word", "n", "p", "total", (_discounted("n", factors) / F.col("total")).alias("q"))
+        pairs = pairs.join(words.select("word", "p").hint("shuffle_hash"), "word").join(history.hint("shuffle_hash"), "before").select("before", "word", "n", "p", "total", (_discounted("n", factors) / F.col("total")).alias("q"))
         # At least one part in total + 1 is left for words that were never seen after this one.
         left = F.greatest(1 - F.sum("q"), 1 / (F.first("total") + 1))
         backoff = saved(pairs.groupBy("before").agg(
             (left / (1 - F.sum("p"))).alias("weight"), ((1 - left) / F.sum("q")).alias("scale"),
         ), "backoff")
-        key = F.col("key")
         word_entries = words.join(backoff, words.word == backoff.before, "left").select(
             F.col("word").alias("key"), "n",
             (F.log10("p") + F.coalesce(F.log10("weight"), F.lit(0.0)) - math.log10(self.unknown)).alias("value"),
             F.log10(F.col("n") + 1).alias("plain"), F.lit(1).alias("known"),
         )
-        pair_entries = pairs.join(backoff, "before").select(
+        pair_entries = pairs.join(backoff.hint("shuffle_hash"), "before").select(
             "before", "word", "n", (F.log10(F.col("q") * F.col("scale")) - F.log10("weight") - F.log10("p")).alias("value"),
         ).mapInArrow(_keyed, "key long, n long, value double, plain double, known int")
-        self.entries = saved(word_entries.union(pair_entries), "entries").where(key.isNotNull())
+        self.entries = saved(word_entries.union(pair_entries), "entries")
+        forget(*written, backoff)
+
+    def frequent(self) -> pa.Table:
+        """The entries with the highest counts, HELD_ENTRIES at most: all down to the lowest count for which they fit."""
+        upto = F.sum("entries").over(Window.orderBy(F.desc("n")))
+        least = self.entries.groupBy("n").agg(F.count("*").alias("entries")).select("n", upto.alias("upto")).where(F.col("upto") <= HELD_ENTRIES).agg(F.min("n")).first()[0]
+        return self.entries.where(F.col("n") >= F.lit(least)).drop("n").toArrow()
 
 
 def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +199,8 @@ def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([_long(pair_keys(before, word)), b["n"], b["value"], pa.array(nothing), pa.array(nothing.astype(np.int32))], ["key", "n", "value", "plain", "known"])
 
 
-SCORED = "row long, key long, n long, doc_id long, n_tokens long, n_known long, base_score double, score double"
+#: What a text asks the model for: ``n`` times ``key``. ``own`` is null but on the text's own row, which holds its sums so far.
+ASKED = "row long, key long, n long, doc_id long, own array<double>"
 
 
 def score(docs: DataFrame, model: Model, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -201,10 +210,9 @@ def score(docs: DataFrame, model: Model, *, doc_id: str = "doc_id", text: str =
     A null or empty text consists of its end only. An empty training corpus
     knows no word and gives every text probability 1.
     """
-    held = model.entries.orderBy(F.desc("n"), "key").limit(HELD_ENTRIES).toPandas()
-    keys = held["key"].to_numpy(np.int64).view(np.uint64)
-    order = keys.argsort()
-    keys, values = keys[order], held[["value", "plain", "known"]].to_numpy(np.float64)[order].T
+    held = model.frequent()
+    order = (keys := held["key"].to_numpy().view(np.uint64)).argsort()
+    keys, values = keys[order], [held[c].to_numpy()[order].astype(np.float64) for c in ("value", "plain", "known")]
     unknown, plain = math.log10(model.unknown), -math.log10(model.tokens + model.distinct + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,26 +228,31 @@ def score(docs: DataFrame, model: Model, *, doc_id: str = "doc_id", text: str =
             asked, text_of = wanted[~found], of[~found]
             _, first, times = np.unique(mixed(asked + text_of.astype(np.uint64) * _ODD), return_index=True, return_counts=True)
             first = first[order := text_of[first].argsort(kind="stable")]
-            nothing, floats = np.zeros(len(first), np.int64), np.zeros(len(first))
+            names = [c.split()[0] for c in ASKED.split(", ")]
             yield pa.record_batch([
-                pa.array(row + text_of[first]), _long(asked[first]), pa.array(times[order]), pa.nulls(len(first), pa.int64()),
-                pa.array(nothing), pa.array(nothing), pa.array(floats), pa.array(floats),
-            ], [c.split()[0] for c in SCORED.split(", ")])
+                pa.array(row + text_of[first]), _long(asked[first]), pa.array(times[order]), pa.nulls(len(first), pa.int64()), pa.nulls(len(first), pa.list_(pa.float64())),
+            ], names)
             rows = np.arange(batch.num_rows)
+            own = np.stack([n, known, n * plain + base, n * unknown + value], axis=1)
             yield pa.record_batch([
                 # Keys of no entry: the texts' own rows only have to be dealt out evenly.
                 pa.array(row + rows), _long(mixed((row + rows).astype(np.uint64) ^ END)), pa.array(rows * 0), batch["doc_id"],
-                pa.array(n), pa.array(known.astype(np.int64)), pa.array(n * plain + base), pa.array(n * unknown + value),
-            ], [c.split()[0] for c in SCORED.split(", ")])
+                pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * 4, pa.int32()), pa.array(own.ravel())),
+            ], names)
             row += batch.num_rows
 
-    def total(own: str, entry: str) -> Column:
-        return F.sum(F.col(own) + F.col("n") * F.coalesce(F.col(entry), F.lit(0))).alias(own)
+    def total(place: int, entry: str | None = None) -> Column:
+        own = F.coalesce(F.col("own")[place], F.lit(0.0))
+        return F.sum(own + F.col("n") * F.coalesce(F.col(entry), F.lit(0)) if entry else own)
 
-    parts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, SCORED)
+    parts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, ASKED)
+    # Entries have unique keys, so their side is dealt out evenly and needs no sorting.
     return (
-        parts.join(model.entries.drop("n"), "key", "left").groupBy("row")
-        .agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), total("n_known", "known"), total("base_score", "plain"), total("score", "value"))
+        parts.join(model.entries.drop("n").hint("shuffle_hash"), "key", "left").groupBy("row")
+        .agg(
+            F.max("doc_id").alias("doc_id"), total(0).cast("long").alias("n_tokens"), total(1, "known").cast("long").alias("n_known"),
+            total(2, "plain").alias("base_score"), total(3, "value").alias("score"),
+        )
         .drop("row")
     )
 

@@ -29,7 +29,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
         spark.conf.set(SHUFFLE_CLEANUP, before)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table._saved_in = folder
+    return table
+
+
+def forget(*tables: DataFrame) -> None:
+    """Delete tables that ``saved`` returned, once nothing reads them any more."""
+    for table in tables:
+        table._saved_in.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(table._saved_in, True)
 
 
 def tiles(rows: DataFrame, keys: list[str], spread: Column, *, tile_rows: int, cells: int) -> DataFrame:
