@@ -44,3 +44,8 @@ def date_parts(c: Column) -> dict[str, Column]:
 def date_to_string(c: Column) -> Column:
     """ISO text yyyy-MM-dd; null stays null."""
     return F.date_format(c, "yyyy-MM-dd")
+
+
+def utc_day(moment: Column) -> Column:
+    """The calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int"))

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immostar.operators.joins import BROADCAST_ROWS, checked_broadcast
 from immostar.operators.ordering import dense_positions
 from immostar.workspace import Workspace
 
@@ -19,17 +18,11 @@ def member_order(attrs: Sequence[str]):
 
 def build_dimension(
     rows: DataFrame, attrs: Sequence[str], id_col: str, ws: Workspace, name: str
-) -> tuple[DataFrame, int]:
+) -> DataFrame:
     """Distinct ``attrs`` combinations of ``rows`` (nulls equal nulls), numbered 1..n in ``attrs`` order.
-
-    Returns the dimension and its row count. The distinct members are written
-    first; their count picks between numbering in one task (small dimensions)
-    and range partitions (fact-sized ones).
     """
     members = ws.materialize(rows.select(*attrs).distinct(), f"{name}_members")
-    n = members.count()
-    numbered = dense_positions(members, member_order(attrs), ws, out_col=id_col, known_rows=n)
-    return numbered.select(id_col, *attrs), n
+    return dense_positions(members, member_order(attrs), ws, out_col=id_col).select(id_col, *attrs)
 
 
 def lookup_key(
@@ -37,30 +30,20 @@ def lookup_key(
     dim: DataFrame,
     pairs: Sequence[tuple[str, str]],
     id_col: str,
-    ws: Workspace | None = None,
-    name: str = "dimension",
     null_safe: bool = True,
     how: str = "left",
     unique: bool = False,
-    dim_rows: int | None = None,
 ) -> DataFrame:
     """Add ``id_col`` from ``dim`` where every (row column, dimension column) pair matches.
 
     Nulls match nulls when ``null_safe``. When the pairs do not cover a unique
     key of the dimension, it is first reduced to the smallest id per key, so
     the lookup never multiplies rows; ``unique`` says the pairs already are a
-    unique key. The dimension is broadcast only when its row count (``dim_rows``
-    when known, else counted) is under the limit; a fact-sized one is joined
-    with a shuffle.
+    unique key. Spark broadcasts a dimension whose size is under its limit.
     """
     dim_cols = [b for _, b in pairs]
     reduced = dim if unique else dim.groupBy(*dim_cols).agg(F.min(id_col).alias(id_col))
-    renamed = reduced.select(*[F.col(b).alias(f"_d_{b}") for b in dim_cols], F.col(id_col).alias(f"_d_{id_col}"))
-    if dim_rows is None:
-        small, _, ok = checked_broadcast(renamed, ws, f"{name}_keys")
-    else:
-        small, ok = renamed, dim_rows <= BROADCAST_ROWS
-    right = F.broadcast(small) if ok else small
+    right = reduced.select(*[F.col(b).alias(f"_d_{b}") for b in dim_cols], F.col(id_col).alias(f"_d_{id_col}"))
     cond = None
     for a, b in pairs:
         c = df[a].eqNullSafe(right[f"_d_{b}"]) if null_safe else (df[a] == right[f"_d_{b}"])

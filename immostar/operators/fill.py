@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from immostar.operators.joins import lookup_join
-from immostar.workspace import Workspace
 
 
 def group_mode(df: DataFrame, key: str, value: str) -> DataFrame:
@@ -32,10 +30,10 @@ def group_mode(df: DataFrame, key: str, value: str) -> DataFrame:
     return counts.groupBy(key).agg(best.alias("_best")).select(key, F.col("_best._v").alias(f"_mode_{value}"))
 
 
-def fill_group_mode(df: DataFrame, key: str, value: str, ws: Workspace | None = None) -> DataFrame:
+def fill_group_mode(df: DataFrame, key: str, value: str) -> DataFrame:
     """Fill a null ``value`` with the mode of its ``key`` group; null keys and empty groups stay null."""
     modes = group_mode(df, key, value)
-    joined = lookup_join(df, modes, key, "left", ws, f"mode_{value}_by_{key}")
+    joined = df.join(modes, key, "left")
     return joined.select(
         *[F.coalesce(F.col(c), F.col(f"_mode_{value}")).alias(c) if c == value else F.col(c) for c in df.columns]
     )
@@ -51,22 +49,22 @@ def group_medians(df: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
 
 
 def fill_group_median(
-    df: DataFrame, key: str, values: Sequence[str], ws: Workspace | None = None
+    df: DataFrame, key: str, values: Sequence[str]
 ) -> DataFrame:
     """Fill nulls of each column with the median of its ``key`` group; no fallback."""
     medians = group_medians(df, key, values)
-    joined = lookup_join(df, medians, key, "left", ws, f"medians_by_{key}")
+    joined = df.join(medians, key, "left")
     return joined.select(
         *[F.coalesce(F.col(c), F.col(f"_median_{c}")).alias(c) if c in values else F.col(c) for c in df.columns]
     )
 
 
-def fill_median_cascade(df: DataFrame, key: str, value: str, ws: Workspace | None = None) -> DataFrame:
+def fill_median_cascade(df: DataFrame, key: str, value: str) -> DataFrame:
     """Fill with the ``key`` group median, then the remaining nulls with the overall median of the filled column.
 
     A present value never changes, whether or not its row has a key.
     """
-    first = fill_group_median(df, key, [value], ws)
+    first = fill_group_median(df, key, [value])
     # One row: a global aggregate, safe to broadcast.
     overall = first.agg(F.median(value).alias("_overall"))
     return first.crossJoin(F.broadcast(overall)).select(

@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from immostar.workspace import Workspace
 
-# Up to this many rows, numbering in one sorted task is cheaper than the
-# range-partition scheme.
-SINGLE_TASK_ROWS = 100_000
-
 
 def _range_partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -30,17 +26,8 @@ def dense_positions(
     order: Sequence[Column],
     ws: Workspace,
     out_col: str = "position",
-    known_rows: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
-    """Add ``out_col``: 1..n without gaps in ``order``, which must be a total order (unique key).
-
-    Small inputs (``known_rows`` at most ``single_task_rows``) are numbered with
-    one ordered window; anything larger uses range partitions and offsets.
-    """
-    if known_rows is not None and known_rows <= single_task_rows:
-        return df.withColumn(out_col, F.row_number().over(Window.orderBy(*order)).cast("long"))
-
+    """Add ``out_col``: 1..n without gaps in ``order``, which must be a total order (unique key)."""
     pid = F.spark_partition_id()
     local = (
         df.repartitionByRange(_range_partitions(df), *order)

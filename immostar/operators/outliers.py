@@ -2,8 +2,9 @@
 
 All fences come from one aggregation over the same input, so the filters never
 see each other's effect. Exact quartiles interpolate linearly at position
-(n - 1) p, as most dataframe libraries do; the approximate variant bounds the
-rank error instead and needs no per-value memory.
+(n - 1) p, as most dataframe libraries do. They rank the distinct values across
+range partitions and therefore need a workspace. Without one, quartiles are
+approximate with a bounded rank error.
 """
 
 from __future__ import annotations
@@ -17,101 +18,57 @@ from immostar.workspace import Workspace
 
 APPROX_ACCURACY = 10_000
 
-# Above this many distinct values, an exact quantile is computed by ranking the
-# distinct values across range partitions instead of in one aggregation buffer.
-IN_MEMORY_DISTINCT = 1_000_000
 
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], ws: Workspace) -> DataFrame:
+    """One row with an array ``<column>`` of exact quantiles, interpolated linearly at (n - 1) p; null without values.
 
-def distributed_quantiles(df: DataFrame, column: str, probs: Sequence[float], ws: Workspace) -> DataFrame:
-    """One row with ``<column>_p<i>``: exact quantiles with linear interpolation at (n - 1) p.
-
-    Distinct values are counted (partial aggregation), range-partitioned and
+    The distinct values of all columns are counted, range-partitioned and
     ranked with a running count inside each range plus the counts of the ranges
-    before it. Only the values at the target ranks are kept, so no task ever
-    holds more than one range of distinct values.
+    before it, so no task holds more than one range of distinct values.
     """
-    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("double").alias("_v")).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    values = F.array(*[F.struct(F.lit(i).alias("_c"), F.col(c).cast("double").alias("_v")) for i, c in enumerate(columns)])
+    counts = df.select(F.inline(values)).where("_v IS NOT NULL").groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_n"))
     parts = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranged = ws.materialize(
-        counts.repartitionByRange(parts, "_v").select("_v", "_n", F.spark_partition_id().alias("_pid")), f"{column}_values"
-    )
-    # One row per range partition: bounded by the partition count, so broadcast is safe.
-    per_range = ranged.groupBy("_pid").agg(F.sum("_n").alias("_total"))
-    offsets = per_range.select(
-        "_pid",
-        F.coalesce(F.sum("_total").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_total").over(Window.partitionBy()).alias("_count"),
-    )
-    running = F.sum("_n").over(Window.partitionBy("_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
-    ranks = ranged.join(F.broadcast(offsets), "_pid").select(
-        "_v", "_count", (F.col("_off") + running - F.col("_n")).alias("_first"), (F.col("_off") + running - 1).alias("_last")
-    )
-    # One row per requested quantile: at most len(probs) rows.
-    targets = df.sparkSession.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_i int, _p double")
-    pos = (F.col("_count") - 1) * F.col("_p")
-    lo, hi = F.floor(pos), F.ceil(pos)
-    hit = ranks.crossJoin(F.broadcast(targets)).where(
-        ((lo >= F.col("_first")) & (lo <= F.col("_last"))) | ((hi >= F.col("_first")) & (hi <= F.col("_last")))
-    )
-    picked = hit.groupBy("_i", "_p", "_count").agg(
-        F.max(F.when((lo >= F.col("_first")) & (lo <= F.col("_last")), F.col("_v"))).alias("_lo"),
-        F.max(F.when((hi >= F.col("_first")) & (hi <= F.col("_last")), F.col("_v"))).alias("_hi"),
+    # Range bounds come from sampling: the ranges are written once, so that all counts see the same ones.
+    ranged = ws.materialize(counts.repartitionByRange(parts, "_c", "_v").select("*", F.spark_partition_id().alias("_pid")), "ranked_values")
+    before = Window.partitionBy("_c").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy("_c", "_pid").agg(F.sum("_n").alias("_total")).select(
+        "_c", "_pid", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_off"), F.sum("_total").over(Window.partitionBy("_c")).alias("_count")
     )
-    frac = pos - F.floor(pos)
-    value = F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac
-    row = picked.select(F.col("_i"), value.alias("_q")).groupBy().pivot("_i", list(range(len(probs)))).agg(F.first("_q"))
-    base = df.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(f"{column}_p{i}") for i in range(len(probs))])
-    return base.select(*[F.col(f"{column}_p{i}") for i in range(len(probs))]).crossJoin(
-        row.select(*[F.col(str(i)).cast("double").alias(f"_{column}_p{i}") for i in range(len(probs))])
-    ).select(*[F.coalesce(F.col(f"_{column}_p{i}"), F.col(f"{column}_p{i}")).alias(f"{column}_p{i}") for i in range(len(probs))])
-
-
-def quartiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    exact: bool = True,
-    accuracy: int = APPROX_ACCURACY,
-    ws: Workspace | None = None,
-    in_memory_distinct: int = IN_MEMORY_DISTINCT,
-) -> DataFrame:
-    """One row with ``<c>_q1`` and ``<c>_q3`` for every column, over its non-null values.
+    running = F.sum("_n").over(Window.partitionBy("_c", "_pid").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0))
+    # One row per column and range: bounded by the partition count, so broadcast is safe.
+    ranks = ranged.join(F.broadcast(offsets), ["_c", "_pid"]).select("_c", "_v", "_count", (F.col("_off") + running - 1).alias("_last"), (F.col("_off") + running - F.col("_n")).alias("_first"))
+
+    def at(i: int, rank: Column) -> Column:
+        return F.max(F.when((F.col("_c") == i) & rank.between(F.col("_first"), F.col("_last")), F.col("_v")))
 
-    Exact quartiles of columns with at most ``in_memory_distinct`` distinct
-    values (estimated) come from one ``percentile`` aggregation; with a
-    workspace, larger columns are ranked across range partitions instead.
-    """
-    large: list[str] = []
-    if exact and ws is not None:
-        est = df.agg(*[F.approx_count_distinct(c).alias(c) for c in columns]).first()
-        large = [c for c in columns if est[c] > in_memory_distinct]
     aggs = []
-    for c in columns:
-        if c in large:
-            continue
-        if exact:
-            q = F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.75)))
-        else:
-            q = F.percentile_approx(F.col(c), F.array(F.lit(0.25), F.lit(0.75)), accuracy)
-        aggs.append(q.alias(f"_{c}_q"))
-    out = df.agg(*aggs) if aggs else df.sparkSession.range(1).drop("id")
-    for c in large:
-        out = out.crossJoin(distributed_quantiles(df, c, [0.25, 0.75], ws))
-    cols = []
-    for c in columns:
-        if c in large:
-            cols += [F.col(f"{c}_p0").alias(f"{c}_q1"), F.col(f"{c}_p1").alias(f"{c}_q3")]
-        else:
-            cols += [F.col(f"_{c}_q")[0].cast("double").alias(f"{c}_q1"), F.col(f"_{c}_q")[1].cast("double").alias(f"{c}_q3")]
-    return out.select(*cols)
+    for i, c in enumerate(columns):
+        quantiles = []
+        for p in probs:
+            place = (F.col("_count") - 1) * F.lit(float(p))
+            low, high = at(i, F.floor(place)), at(i, F.ceil(place))
+            part = F.max(F.when(F.col("_c") == i, place - F.floor(place)))
+            quantiles.append(low + (high - low) * part)
+        aggs.append(F.array(*quantiles).alias(c))
+    return ranks.agg(*aggs)
+
+
+def quartiles(df: DataFrame, columns: Sequence[str], ws: Workspace | None = None, accuracy: int = APPROX_ACCURACY) -> DataFrame:
+    """One row with ``<c>_q1`` and ``<c>_q3`` for every column, over its non-null values: exact with a workspace."""
+    probs = [0.25, 0.75]
+    if ws is not None:
+        out = exact_quantiles(df, columns, probs, ws)
+    else:
+        out = df.agg(*[F.percentile_approx(F.col(c), F.array(*map(F.lit, probs)), accuracy).alias(c) for c in columns])
+    return out.select(*[F.col(c)[i].cast("double").alias(f"{c}_{q}") for c in columns for i, q in enumerate(("q1", "q3"))])
 
 
 def fences(
-    df: DataFrame, columns: Sequence[str], factor: float = 1.5, exact: bool = True, ws: Workspace | None = None
+    df: DataFrame, columns: Sequence[str], factor: float = 1.5, ws: Workspace | None = None
 ) -> DataFrame:
     """One row with ``<c>_q1``, ``<c>_q3``, ``<c>_lower`` and ``<c>_upper`` for every column."""
-    q = quartiles(df, columns, exact, ws=ws)
+    q = quartiles(df, columns, ws)
     extra = []
     for c in columns:
         iqr = F.col(f"{c}_q3") - F.col(f"{c}_q1")
@@ -128,25 +85,25 @@ def inside(c: str) -> Column:
 
 
 def with_fences(
-    df: DataFrame, columns: Sequence[str], factor: float = 1.5, exact: bool = True, ws: Workspace | None = None
+    df: DataFrame, columns: Sequence[str], factor: float = 1.5, ws: Workspace | None = None
 ) -> DataFrame:
     """``df`` with the one-row fence table attached to every row (a broadcast of one row)."""
-    return df.crossJoin(F.broadcast(fences(df, columns, factor, exact, ws)))
+    return df.crossJoin(F.broadcast(fences(df, columns, factor, ws)))
 
 
 def iqr_flags(
-    df: DataFrame, columns: Sequence[str], factor: float = 1.5, exact: bool = True, ws: Workspace | None = None
+    df: DataFrame, columns: Sequence[str], factor: float = 1.5, ws: Workspace | None = None
 ) -> DataFrame:
     """Every column of ``df`` plus ``<c>_ok`` for each fenced column."""
-    fenced = with_fences(df, columns, factor, exact, ws)
+    fenced = with_fences(df, columns, factor, ws)
     return fenced.select(*df.columns, *[inside(c).alias(f"{c}_ok") for c in columns])
 
 
 def iqr_filter(
-    df: DataFrame, columns: Sequence[str], factor: float = 1.5, exact: bool = True, ws: Workspace | None = None
+    df: DataFrame, columns: Sequence[str], factor: float = 1.5, ws: Workspace | None = None
 ) -> DataFrame:
     """The rows whose every fenced column is present and inside its fences."""
-    fenced = with_fences(df, columns, factor, exact, ws)
+    fenced = with_fences(df, columns, factor, ws)
     keep = None
     for c in columns:
         keep = inside(c) if keep is None else keep & inside(c)

@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType
 
 from immostar.functions.tokens import is_missing
 from immostar.operators.ordering import dense_positions
-from immostar.operators.outliers import IN_MEMORY_DISTINCT, distributed_quantiles
+from immostar.operators.outliers import exact_quantiles
 from immostar.workspace import Workspace
 
 
@@ -64,44 +64,29 @@ def table_shape(df: DataFrame) -> DataFrame:
 def describe_numeric(
     df: DataFrame,
     columns: Sequence[str],
-    exact: bool = True,
-    accuracy: int = 10_000,
     ws: Workspace | None = None,
-    in_memory_distinct: int = IN_MEMORY_DISTINCT,
+    accuracy: int = 10_000,
 ) -> DataFrame:
-    """Count, mean, sample deviation, min, quartiles and max per column, from one aggregation.
+    """Count, mean, sample deviation, min, quartiles and max per column.
 
-    With a workspace, exact quartiles of a column with more than
-    ``in_memory_distinct`` distinct values (estimated) are ranked across range
-    partitions instead of held in one aggregation buffer.
+    Quartiles are exact with a workspace to rank the values in, otherwise
+    approximate with a bounded rank error.
     """
-    large: set[str] = set()
-    if exact and ws is not None:
-        est = df.agg(*[F.approx_count_distinct(c).alias(c) for c in columns]).first()
-        large = {c for c in columns if est[c] > in_memory_distinct}
-    aggs = []
+    aggs, probs = [], [0.25, 0.5, 0.75]
     for i, c in enumerate(columns):
         x = F.col(c)
-        probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-        if c in large:
-            q = F.array(*[F.lit(None).cast("double")] * 3)
-        else:
-            q = F.percentile(x, probs) if exact else F.percentile_approx(x, probs, accuracy)
         aggs += [
             F.count(x).alias(f"_c{i}"),
             F.avg(x).alias(f"_m{i}"),
             F.stddev_samp(x).alias(f"_s{i}"),
             F.min(x).alias(f"_lo{i}"),
-            q.alias(f"_q{i}"),
+            *([] if ws else [F.percentile_approx(x, F.array(*map(F.lit, probs)), accuracy).alias(f"_q{i}")]),
             F.max(x).alias(f"_hi{i}"),
         ]
     agg = df.agg(*aggs)
-    for i, c in enumerate(columns):
-        if c in large:
-            ranked = distributed_quantiles(df, c, [0.25, 0.5, 0.75], ws)
-            agg = agg.crossJoin(ranked).withColumn(
-                f"_q{i}", F.array(F.col(f"{c}_p0"), F.col(f"{c}_p1"), F.col(f"{c}_p2"))
-            ).drop(f"{c}_p0", f"{c}_p1", f"{c}_p2")
+    if ws:
+        ranked = exact_quantiles(df, columns, probs, ws)
+        agg = agg.crossJoin(ranked.select(*[F.col(c).alias(f"_q{i}") for i, c in enumerate(columns)]))
     rows = F.array(
         *[
             F.struct(

@@ -12,8 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from immostar.operators.joins import lookup_join
-from immostar.workspace import Workspace
 
 
 def null_reasons(columns: Sequence[str]) -> Column:
@@ -68,7 +66,6 @@ def duplicate_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
 def orphan_flags(
     facts: DataFrame,
     references: Sequence[tuple[str, DataFrame, str]],
-    ws: Workspace | None = None,
     reasons: str = "missing_keys",
 ) -> DataFrame:
     """``facts`` plus ``reasons``: the foreign-key columns whose non-null value has no dimension row.
@@ -81,14 +78,14 @@ def orphan_flags(
     for fk, dim, dim_key in references:
         keys = dim.select(F.col(dim_key).alias(f"_ref_{fk}")).where(F.col(f"_ref_{fk}").isNotNull()).distinct()
         hits = keys.withColumn(f"_hit_{fk}", F.lit(True))
-        out = lookup_join(out, hits, F.col(fk) == F.col(f"_ref_{fk}"), "left", ws, f"keys_{fk}")
+        out = out.join(hits, F.col(fk) == F.col(f"_ref_{fk}"), "left")
         out = out.drop(f"_ref_{fk}")
         flags.append(F.when(F.col(fk).isNotNull() & F.col(f"_hit_{fk}").isNull(), F.lit(fk)))
     return out.select(*facts.columns, F.array_compact(F.array(*flags)).alias(reasons))
 
 
-def keys_held_once(df: DataFrame, key: str, ws: Workspace | None = None) -> DataFrame:
+def keys_held_once(df: DataFrame, key: str) -> DataFrame:
     """``df`` plus ``_key_rows``: the number of rows holding the row's key (null keys: their count)."""
     counts = df.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_key_rows"))
-    joined = lookup_join(df, counts, F.col(key).eqNullSafe(F.col("_k")), "left", ws, f"count_{key}")
+    joined = df.join(counts, F.col(key).eqNullSafe(F.col("_k")), "left")
     return joined.drop("_k")

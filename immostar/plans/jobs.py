@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from immostar.operators.dimensions import lookup_key, member_order
-from immostar.operators.joins import checked_broadcast
+from immostar.operators.dimensions import member_order
 from immostar.operators.ordering import dense_positions
 from immostar.plans import listings as L
 from immostar.plans import rules as R
@@ -120,7 +121,7 @@ def listing_job(raw: DataFrame, ws: Workspace) -> ListingRun:
     """
     staging = overwrite_table(nullify_text_columns(raw), ws.path("staging_annonces"))
     deduped = ws.materialize(L.prepare_feed(L.deduplicate(staging)), "deduplicated")
-    cleaned = overwrite_table(L.finish(L.remove_outliers(L.impute(deduped, ws), ws=ws)), ws.path("cleaned_annonces"))
+    cleaned = overwrite_table(L.finish(L.remove_outliers(ws.materialize(L.impute(deduped), "imputed"), ws)), ws.path("cleaned_annonces"))
     write_csv(cleaned, ws.path("cleaned_annonces_csv"))
     store = StarStore(ws.spark, ws.path("star"))
     version = publish_star(L.build_star(cleaned, ws), store)
@@ -130,20 +131,18 @@ def listing_job(raw: DataFrame, ws: Workspace) -> ListingRun:
     return ListingRun(staging, deduped, cleaned, store, version, report, audit)
 
 
+def same_member(left: DataFrame, right: DataFrame, attrs) -> Column:
+    """Equality on every attribute, nulls equal nulls."""
+    return reduce(and_, (left[a].eqNullSafe(right[a]) for a in attrs))
+
+
 def new_members(
     batch: DataFrame, existing: DataFrame, id_col: str, attrs, ws: Workspace, name: str
 ) -> DataFrame:
     """Batch members absent from ``existing`` (all attributes equal, nulls equal), numbered after its max id."""
     members = batch.select(*attrs).distinct()
-    known, _, ok = checked_broadcast(existing.select(*attrs).distinct(), ws, f"{name}_known")
-    right = F.broadcast(known) if ok else known
-    cond = None
-    for a in attrs:
-        c = members[a].eqNullSafe(right[a])
-        cond = c if cond is None else cond & c
-    fresh = ws.materialize(members.join(right, cond, "left_anti"), f"{name}_new")
-    n = fresh.count()
-    numbered = dense_positions(fresh, member_order(attrs), ws, "_pos", known_rows=n)
+    fresh = members.join(existing, same_member(members, existing, attrs), "left_anti")
+    numbered = dense_positions(fresh, member_order(attrs), ws, "_pos")
     # One row: a global aggregate, safe to broadcast.
     top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("_top"))
     return numbered.crossJoin(F.broadcast(top)).select(
@@ -156,7 +155,9 @@ def incremental_load(paths: Mapping[str, str], accepted: DataFrame, ws: Workspac
 
     ``paths`` names the five dimension tables and ``fait_annonce``. Existing
     ids and facts never change; a listing whose id is already a fact is
-    skipped, and replaying the same batch appends nothing.
+    skipped, and replaying the same batch appends nothing. The batch is reduced to
+    its new listings and their members first. The warehouse tables are only read
+    against those, so what a load writes follows the batch, not the warehouse.
     """
     spark = accepted.sparkSession
     for name in DIMENSION_ORDER:
@@ -166,8 +167,11 @@ def incremental_load(paths: Mapping[str, str], accepted: DataFrame, ws: Workspac
         fresh = ws.materialize(new_members(batch, existing, id_col, attrs, ws, name), f"{name}_append")
         append_table(fresh, paths[name])
     dims = {name: spark.read.parquet(paths[name]) for name in DIMENSION_ORDER}
-    facts = spark.read.parquet(paths["fait_annonce"])
-    known, _, ok = checked_broadcast(facts.select("annonce_id").distinct(), ws, "fact_ids")
-    fresh_rows = accepted.join(F.broadcast(known) if ok else known, "annonce_id", "left_anti")
-    new_facts = ws.materialize(L.build_fact(fresh_rows, dims, ws), "fact_append")
+    facts = spark.read.parquet(paths["fait_annonce"]).select("annonce_id")
+    fresh_rows = ws.materialize(accepted.join(facts, "annonce_id", "left_anti"), "new_listings")
+    for name in DIMENSION_ORDER:
+        _, attrs, source = DIMENSIONS[name]
+        members = fresh_rows.select(*[F.col(source.get(a, a)).alias(a) for a in attrs]).distinct()
+        dims[name] = dims[name].join(members, same_member(dims[name], members, attrs), "left_semi")
+    new_facts = ws.materialize(L.build_fact(fresh_rows, dims), "fact_append")
     append_table(new_facts, paths["fait_annonce"])

@@ -10,6 +10,7 @@ into a single projection.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -123,20 +124,20 @@ def deduplicate(feed: DataFrame) -> DataFrame:
     return dedup_first(feed, nullify_missing(F.col("annonce_id")), "_row_id")
 
 
-def impute(deduped: DataFrame, ws: Workspace | None) -> DataFrame:
+def impute(deduped: DataFrame) -> DataFrame:
     """Date, district, type, transaction, counts and year filled, in that order, on deduplicated rows."""
     df = deduped.withColumn("date_publication", parse_date(F.col("date_publication")))
     df = fill_with_latest(df, "date_publication")
-    df = fill_group_mode(df, "ville", "quartier", ws)
+    df = fill_group_mode(df, "ville", "quartier")
     df = df.withColumn("type_bien", type_from_title(F.col("type_bien"), F.col("titre")))
     df = df.withColumn("transaction", transaction_from_price(F.col("transaction"), F.col("prix")))
-    df = fill_group_median(df, "type_bien", list(R.TYPE_MEDIAN_COLUMNS), ws)
-    return fill_median_cascade(df, "ville", "annee_construction", ws)
+    df = fill_group_median(df, "type_bien", list(R.TYPE_MEDIAN_COLUMNS))
+    return fill_median_cascade(df, "ville", "annee_construction")
 
 
-def remove_outliers(imputed: DataFrame, exact: bool = True, ws: Workspace | None = None) -> DataFrame:
+def remove_outliers(imputed: DataFrame, ws: Workspace | None = None) -> DataFrame:
     """Rows inside all three fences, computed once over the same imputed rows."""
-    return iqr_filter(imputed, list(R.FENCE_COLUMNS), R.IQR_FACTOR, exact, ws)
+    return iqr_filter(imputed, list(R.FENCE_COLUMNS), R.IQR_FACTOR, ws)
 
 
 def finish(kept: DataFrame) -> DataFrame:
@@ -166,14 +167,14 @@ def finish(kept: DataFrame) -> DataFrame:
     return kept.select(*out)
 
 
-def clean_listings(raw: DataFrame, ws: Workspace, exact: bool = True) -> DataFrame:
+def clean_listings(raw: DataFrame, ws: Workspace) -> DataFrame:
     """Raw feed rows to cleaned listings: dedup, imputation, outlier removal, labels and features.
 
-    The deduplicated rows are written once: every statistic reads them, and the
-    lineage of the final projection starts there.
+    The deduplicated and the imputed rows are written once each: every statistic
+    and the final projection read them instead of computing them again.
     """
     deduped = ws.materialize(prepare_feed(deduplicate(raw)), "deduplicated")
-    return finish(remove_outliers(impute(deduped, ws), exact, ws))
+    return finish(remove_outliers(ws.materialize(impute(deduped), "imputed"), ws))
 
 
 # --- star schema ------------------------------------------------------------------------------
@@ -217,8 +218,8 @@ def accepted_rows(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(cond)
 
 
-def build_dimensions(accepted: DataFrame, ws: Workspace) -> tuple[dict[str, DataFrame], dict[str, int]]:
-    """The five dimensions of the accepted rows, each numbered 1..n in attribute order, and their sizes."""
+def build_dimensions(accepted: DataFrame, ws: Workspace, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
+    """The five dimensions of the accepted rows, or those in ``names``, each numbered 1..n in attribute order."""
     specs = {
         "dim_date": (accepted, R.DATE_ATTRS, "date_id"),
         "dim_localisation": (accepted, R.LOCATION_ATTRS, "localisation_id"),
@@ -226,59 +227,58 @@ def build_dimensions(accepted: DataFrame, ws: Workspace) -> tuple[dict[str, Data
         "dim_transaction": (accepted.select(F.col("transaction").alias("type_transaction")), ("type_transaction",), "transaction_id"),
         "dim_prix": (accepted, ("categorie_prix",), "prix_id"),
     }
-    dims, sizes = {}, {}
-    for name, (rows, attrs, id_col) in specs.items():
-        dims[name], sizes[name] = build_dimension(rows, attrs, id_col, ws, name)
-    return dims, sizes
+    dims = {}
+    for name in names or specs:
+        rows, attrs, id_col = specs[name]
+        dims[name] = build_dimension(rows, attrs, id_col, ws, name)
+    return dims
 
 
-def lookup_date(df, dim, ws, rows=None):
-    return lookup_key(df, dim, [("date_publication", "date_publication")], "date_id", ws, "dim_date", unique=rows is not None, dim_rows=rows)
+def lookup_date(df, dim, unique=False):
+    return lookup_key(df, dim, [("date_publication", "date_publication")], "date_id", unique=unique)
 
 
-def lookup_location(df, dim, ws, rows=None):
+def lookup_location(df, dim, unique=False):
     pairs = [("ville", "ville"), ("quartier", "quartier")]
-    return lookup_key(df, dim, pairs, "localisation_id", ws, "dim_localisation", unique=rows is not None, dim_rows=rows)
+    return lookup_key(df, dim, pairs, "localisation_id", unique=unique)
 
 
-def lookup_property(df, dim, ws, rows=None):
+def lookup_property(df, dim, unique=False):
     pairs = [(a, a) for a in R.PROPERTY_ATTRS]
-    return lookup_key(df, dim, pairs, "bien_id", ws, "dim_bien", unique=rows is not None, dim_rows=rows)
+    return lookup_key(df, dim, pairs, "bien_id", unique=unique)
 
 
-def lookup_transaction(df, dim, ws, rows=None):
+def lookup_transaction(df, dim, unique=False):
     pairs = [("transaction", "type_transaction")]
-    return lookup_key(df, dim, pairs, "transaction_id", ws, "dim_transaction", unique=rows is not None, dim_rows=rows)
+    return lookup_key(df, dim, pairs, "transaction_id", unique=unique)
 
 
-def lookup_price_tier(df, dim, ws, rows=None):
+def lookup_price_tier(df, dim, unique=False):
     pairs = [("categorie_prix", "categorie_prix")]
-    return lookup_key(df, dim, pairs, "prix_id", ws, "dim_prix", unique=rows is not None, dim_rows=rows)
+    return lookup_key(df, dim, pairs, "prix_id", unique=unique)
 
 
 def build_fact(
-    accepted: DataFrame, dims: dict[str, DataFrame], ws: Workspace, sizes: dict[str, int] | None = None
+    accepted: DataFrame, dims: dict[str, DataFrame], unique: bool = False
 ) -> DataFrame:
     """One fact per accepted listing: the five dimension keys, the price and the price per m².
 
-    ``sizes`` (rows per dimension) marks the dimensions as built by
-    :func:`build_dimensions`: unique on their attributes, with a known size.
-    Without it each dimension is reduced to one id per key and counted.
+    ``unique`` says that the dimensions hold each member once, as those of
+    :func:`build_dimensions` do. Otherwise each is first reduced to one id per key.
     """
-    sizes = sizes or {}
-    df = lookup_date(accepted, dims["dim_date"], ws, sizes.get("dim_date"))
-    df = lookup_location(df, dims["dim_localisation"], ws, sizes.get("dim_localisation"))
-    df = lookup_property(df, dims["dim_bien"], ws, sizes.get("dim_bien"))
-    df = lookup_transaction(df, dims["dim_transaction"], ws, sizes.get("dim_transaction"))
-    df = lookup_price_tier(df, dims["dim_prix"], ws, sizes.get("dim_prix"))
+    df = lookup_date(accepted, dims["dim_date"], unique)
+    df = lookup_location(df, dims["dim_localisation"], unique)
+    df = lookup_property(df, dims["dim_bien"], unique)
+    df = lookup_transaction(df, dims["dim_transaction"], unique)
+    df = lookup_price_tier(df, dims["dim_prix"], unique)
     return df.select("annonce_id", *R.FACT_KEYS, "prix", F.col("prix_par_m2").alias("prix_m2"))
 
 
 def build_star(cleaned: DataFrame, ws: Workspace) -> Star:
     """Refuse incomplete rows, then build the dimensions and the fact from the accepted ones."""
     accepted = accepted_rows(cleaned)
-    dims, sizes = build_dimensions(accepted, ws)
-    fact = build_fact(accepted, dims, ws, sizes)
+    dims = build_dimensions(accepted, ws)
+    fact = build_fact(accepted, dims, unique=True)
     return Star(fait_annonce=fact, rejects=star_rejects(cleaned), **dims)
 
 

@@ -1,9 +1,9 @@
 """Checks, constraint enforcement and dashboard reports over an existing star schema.
 
 The star is given as DataFrames named like the loaded tables (fact and five
-dimensions). Reports join the fact with small dimensions by size-checked
-broadcast; the property dimension, which can be as large as the fact, falls
-back to a shuffle join beyond the broadcast limit.
+dimensions). Reports join the fact with its dimensions in one plan and write
+nothing. Spark broadcasts the dimensions whose size is under its limit and
+shuffles the property dimension, which can be as large as the fact.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from immostar.operators.joins import lookup_join
 from immostar.operators.quality import (
     count_invalid_measure,
     count_null_attribute,
@@ -106,26 +105,27 @@ def enforce_primary_key(wh: Warehouse) -> DataFrame:
     return out
 
 
-def enforce_foreign_keys(wh: Warehouse, ws: Workspace | None = None) -> DataFrame:
+def enforce_foreign_keys(wh: Warehouse) -> DataFrame:
     """Facts with at least one non-null key that matches no dimension row, with ``missing_keys``."""
-    flagged = orphan_flags(wh.fact, wh.references(), ws, "missing_keys")
+    flagged = orphan_flags(wh.fact, wh.references(), "missing_keys")
     return flagged.where(F.size("missing_keys") > 0)
 
 
-def validate_facts(wh: Warehouse, ws: Workspace | None = None) -> tuple[DataFrame, DataFrame]:
+def validate_facts(wh: Warehouse, ws: Workspace) -> tuple[DataFrame, DataFrame]:
     """(accepted facts, refused facts with ``reasons``) under all constraints of the fact table.
 
     Refused: a null required value, an orphaned key, or an id held by more than
     one row (every row of such an id is refused).
     """
-    flagged = orphan_flags(wh.fact, wh.references(), ws, "_orphans")
-    counted = keys_held_once(flagged, "annonce_id", ws)
+    flagged = orphan_flags(wh.fact, wh.references(), "_orphans")
+    counted = keys_held_once(flagged, "annonce_id")
     reasons = F.concat(
         null_reasons(FACT_REQUIRED),
         F.transform(F.col("_orphans"), lambda k: F.concat(F.lit("orphan:"), k)),
         F.when(F.col("_key_rows") > 1, F.array(F.lit("duplicate:annonce_id"))).otherwise(F.array().cast("array<string>")),
     )
-    tagged = counted.select(*wh.fact.columns, reasons.alias("reasons"))
+    # Written once: both halves would otherwise run all the joins.
+    tagged = ws.materialize(counted.select(*wh.fact.columns, reasons.alias("reasons")), "tagged")
     return tagged.where(F.size("reasons") == 0).drop("reasons"), tagged.where(F.size("reasons") > 0)
 
 
@@ -138,10 +138,10 @@ def earliest_dates(dim_date: DataFrame) -> DataFrame:
     return dim_date.groupBy("date_id").agg(first).select("date_id", "_d.*")
 
 
-def kpi_overview(wh: Warehouse, ws: Workspace | None = None) -> DataFrame:
+def kpi_overview(wh: Warehouse) -> DataFrame:
     """Listing count, mean price and mean area per transaction type, plus a total over all facts."""
-    df = lookup_join(wh.fact, wh.dim_transaction.select("transaction_id", "type_transaction"), "transaction_id", "left", ws, "kpi_trans")
-    df = lookup_join(df, wh.dim_bien.select("bien_id", "surface"), "bien_id", "left", ws, "kpi_bien")
+    df = wh.fact.join(wh.dim_transaction.select("transaction_id", "type_transaction"), "transaction_id", "left")
+    df = df.join(wh.dim_bien.select("bien_id", "surface"), "bien_id", "left")
     agg = df.rollup("type_transaction").agg(
         F.count(F.lit(1)).alias("listings"),
         F.avg("prix").alias("mean_price"),
@@ -157,13 +157,13 @@ def kpi_overview(wh: Warehouse, ws: Workspace | None = None) -> DataFrame:
     )
 
 
-def located_facts(wh: Warehouse, ws: Workspace | None = None) -> DataFrame:
-    return lookup_join(wh.fact, wh.dim_localisation.select("localisation_id", "ville", "quartier"), "localisation_id", "inner", ws, "located")
+def located_facts(wh: Warehouse) -> DataFrame:
+    return wh.fact.join(wh.dim_localisation.select("localisation_id", "ville", "quartier"), "localisation_id", "inner")
 
 
-def listings_by_city(wh: Warehouse, ws: Workspace | None = None) -> DataFrame:
+def listings_by_city(wh: Warehouse) -> DataFrame:
     """Count and share per city and per (city, district) over located facts."""
-    agg = located_facts(wh, ws).rollup("ville", "quartier").agg(F.count(F.lit(1)).alias("listings"), F.grouping_id().alias("_g"))
+    agg = located_facts(wh).rollup("ville", "quartier").agg(F.count(F.lit(1)).alias("listings"), F.grouping_id().alias("_g"))
     total = F.sum(F.when(F.col("_g") == 3, F.col("listings"))).over(Window.partitionBy())
     # The rolled-up table has one row per location plus one per city: small, so one window is fine.
     out = agg.select("*", total.alias("_total")).where(F.col("_g") != 3)
@@ -176,32 +176,32 @@ def listings_by_city(wh: Warehouse, ws: Workspace | None = None) -> DataFrame:
     )
 
 
-def listings_by_region(wh: Warehouse, regions: DataFrame, ws: Workspace | None = None) -> DataFrame:
+def listings_by_region(wh: Warehouse, regions: DataFrame) -> DataFrame:
     """Count and share per region; cities missing from ``regions`` (or null) form the null region."""
-    located = located_facts(wh, ws)
-    df = lookup_join(located, regions.select("ville", "region"), "ville", "left", ws, "regions")
+    located = located_facts(wh)
+    df = located.join(regions.select("ville", "region"), "ville", "left")
     counts = df.groupBy("region").agg(F.count(F.lit(1)).alias("listings"))
     # One row per region: small enough for a single-task total.
     return counts.select("region", "listings", (F.col("listings") / F.sum("listings").over(Window.partitionBy())).alias("share"))
 
 
-def price_distribution(wh: Warehouse, ws: Workspace | None = None, sale_width: float = 100_000, other_width: float = 1_000) -> DataFrame:
+def price_distribution(wh: Warehouse, sale_width: float = 100_000, other_width: float = 1_000) -> DataFrame:
     """Counts per transaction type, price tier and equal-width price bucket."""
     df = wh.fact.where(F.col("prix").isNotNull())
-    df = lookup_join(df, wh.dim_transaction.select("transaction_id", "type_transaction"), "transaction_id", "inner", ws, "dist_trans")
-    df = lookup_join(df, wh.dim_prix.select("prix_id", "categorie_prix"), "prix_id", "inner", ws, "dist_prix")
+    df = df.join(wh.dim_transaction.select("transaction_id", "type_transaction"), "transaction_id", "inner")
+    df = df.join(wh.dim_prix.select("prix_id", "categorie_prix"), "prix_id", "inner")
     width = F.when(F.col("type_transaction") == R.SALE, F.lit(float(sale_width))).otherwise(F.lit(float(other_width)))
     bucket = (F.floor(F.col("prix") / width) * width).cast("double")
     return df.groupBy("type_transaction", "categorie_prix", bucket.alias("bucket_start")).agg(F.count(F.lit(1)).alias("listings"))
 
 
-def dated_facts(wh: Warehouse, ws: Workspace | None = None) -> DataFrame:
-    return lookup_join(wh.fact, earliest_dates(wh.dim_date), "date_id", "inner", ws, "dated")
+def dated_facts(wh: Warehouse) -> DataFrame:
+    return wh.fact.join(earliest_dates(wh.dim_date), "date_id", "inner")
 
 
-def price_trend(wh: Warehouse, ws: Workspace | None = None) -> DataFrame:
+def price_trend(wh: Warehouse) -> DataFrame:
     """Monthly mean price per transaction type and its change from the previous observed month."""
-    df = lookup_join(dated_facts(wh, ws), wh.dim_transaction.select("transaction_id", "type_transaction"), "transaction_id", "inner", ws, "trend_trans")
+    df = dated_facts(wh).join(wh.dim_transaction.select("transaction_id", "type_transaction"), "transaction_id", "inner")
     monthly = df.groupBy("type_transaction", "annee", "mois").agg(
         F.count(F.lit(1)).alias("listings"), F.avg("prix").alias("mean_price")
     )
@@ -209,10 +209,10 @@ def price_trend(wh: Warehouse, ws: Workspace | None = None) -> DataFrame:
     return monthly.select("type_transaction", "annee", "mois", "listings", "mean_price", (F.col("mean_price") - prev).alias("change"))
 
 
-def price_per_m2_by_city(wh: Warehouse, ws: Workspace | None = None) -> DataFrame:
+def price_per_m2_by_city(wh: Warehouse) -> DataFrame:
     """Count, priced count and mean price per m² per (city, transaction type)."""
-    df = located_facts(wh, ws)
-    df = lookup_join(df, wh.dim_transaction.select("transaction_id", "type_transaction"), "transaction_id", "inner", ws, "m2_trans")
+    df = located_facts(wh)
+    df = df.join(wh.dim_transaction.select("transaction_id", "type_transaction"), "transaction_id", "inner")
     return df.groupBy("ville", "type_transaction").agg(
         F.count(F.lit(1)).alias("listings"),
         F.count("prix_m2").alias("priced"),
@@ -220,10 +220,10 @@ def price_per_m2_by_city(wh: Warehouse, ws: Workspace | None = None) -> DataFram
     )
 
 
-def price_per_m2_by_region(wh: Warehouse, regions: DataFrame, ws: Workspace | None = None) -> DataFrame:
+def price_per_m2_by_region(wh: Warehouse, regions: DataFrame) -> DataFrame:
     """Count, priced count and mean price per m² per (region, transaction type); unknown cities form the null region."""
-    df = lookup_join(located_facts(wh, ws), regions.select("ville", "region"), "ville", "left", ws, "m2_regions")
-    df = lookup_join(df, wh.dim_transaction.select("transaction_id", "type_transaction"), "transaction_id", "inner", ws, "m2r_trans")
+    df = located_facts(wh).join(regions.select("ville", "region"), "ville", "left")
+    df = df.join(wh.dim_transaction.select("transaction_id", "type_transaction"), "transaction_id", "inner")
     return df.groupBy("region", "type_transaction").agg(
         F.count(F.lit(1)).alias("listings"),
         F.count("prix_m2").alias("priced"),
@@ -231,17 +231,17 @@ def price_per_m2_by_region(wh: Warehouse, regions: DataFrame, ws: Workspace | No
     )
 
 
-def property_type_mix(wh: Warehouse, ws: Workspace | None = None) -> DataFrame:
+def property_type_mix(wh: Warehouse) -> DataFrame:
     """Count and share per property type over facts with a property row."""
-    df = lookup_join(wh.fact, wh.dim_bien.select("bien_id", "type_bien"), "bien_id", "inner", ws, "mix_bien")
+    df = wh.fact.join(wh.dim_bien.select("bien_id", "type_bien"), "bien_id", "inner")
     counts = df.groupBy("type_bien").agg(F.count(F.lit(1)).alias("listings"))
     # One row per property type: small enough for a single-task total.
     return counts.select("type_bien", "listings", (F.col("listings") / F.sum("listings").over(Window.partitionBy())).alias("share"))
 
 
-def listing_trend(wh: Warehouse, ws: Workspace | None = None) -> DataFrame:
+def listing_trend(wh: Warehouse) -> DataFrame:
     """Listing counts per year, per quarter and per month."""
-    agg = dated_facts(wh, ws).rollup("annee", "trimestre", "mois").agg(
+    agg = dated_facts(wh).rollup("annee", "trimestre", "mois").agg(
         F.count(F.lit(1)).alias("listings"), F.grouping_id().alias("_g")
     )
     level = F.when(F.col("_g") == 3, "year").when(F.col("_g") == 1, "quarter").when(F.col("_g") == 0, "month")
@@ -254,13 +254,13 @@ def listing_trend(wh: Warehouse, ws: Workspace | None = None) -> DataFrame:
     )
 
 
-def star_flat_view(wh: Warehouse, ws: Workspace | None = None) -> DataFrame:
+def star_flat_view(wh: Warehouse) -> DataFrame:
     """One wide row per fact with every dimension attribute; unmatched keys give nulls."""
-    df = lookup_join(wh.fact, earliest_dates(wh.dim_date), "date_id", "left", ws, "flat_date")
-    df = lookup_join(df, wh.dim_localisation.select("localisation_id", "ville", "quartier"), "localisation_id", "left", ws, "flat_loc")
-    df = lookup_join(df, wh.dim_bien, "bien_id", "left", ws, "flat_bien")
-    df = lookup_join(df, wh.dim_transaction.select("transaction_id", "type_transaction"), "transaction_id", "left", ws, "flat_trans")
-    df = lookup_join(df, wh.dim_prix.select("prix_id", "categorie_prix"), "prix_id", "left", ws, "flat_prix")
+    df = wh.fact.join(earliest_dates(wh.dim_date), "date_id", "left")
+    df = df.join(wh.dim_localisation.select("localisation_id", "ville", "quartier"), "localisation_id", "left")
+    df = df.join(wh.dim_bien, "bien_id", "left")
+    df = df.join(wh.dim_transaction.select("transaction_id", "type_transaction"), "transaction_id", "left")
+    df = df.join(wh.dim_prix.select("prix_id", "categorie_prix"), "prix_id", "left")
     return df.select(
         "annonce_id",
         "date_publication",

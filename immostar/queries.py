@@ -3,19 +3,19 @@
 Each function takes a SparkSession and the folder that holds the tables
 (``annonces_raw``, the ``dw_*`` star of an earlier load, ``villes_regions``)
 and returns a DataFrame. Jobs that write tables do so under the cluster's
-shared folder (see :mod:`immostar.workspace`), in a sub-folder named after the
-job and the input folder, so a rerun replaces its own earlier output.
+shared folder (see :mod:`immostar.workspace`). Each run has a sub-folder of its
+own, so earlier results stay readable.
 """
 
 from __future__ import annotations
 
-import os
-import threading
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immostar.functions.dates import date_parts, date_to_string, parse_date
+from immostar.functions.dates import date_parts, date_to_string, parse_date, utc_day
 from immostar.functions.numeric import round_half_even_int
 from immostar.functions.tokens import nullify_missing, nullify_text_columns
 from immostar.operators import profiling as P
@@ -69,49 +69,19 @@ def read_warehouse(spark: SparkSession, sf_dir: str) -> W.Warehouse:
     return W.Warehouse.read(spark, {k: table_path(sf_dir, v) for k, v in DW_TABLES.items()})
 
 
-def workspace(spark: SparkSession, sf_dir: str, job: str) -> Workspace:
-    return Workspace.from_session(spark, "jobs", os.path.basename(sf_dir.rstrip("/")), job)
+def workspace(spark: SparkSession, job: str) -> Workspace:
+    """A folder of its own for this run of ``job``, so that no other run or input changes what it returned."""
+    return Workspace.from_session(spark, "jobs", job, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
 
-# Within one application, the cleaned listings and the star built from them are
-# written once per input folder and shared by the jobs that only read them.
-_shared: dict[tuple[str, str, str], DataFrame] = {}
-_shared_lock = threading.RLock()
+def cleaned_feed(spark: SparkSession, sf_dir: str, ws: Workspace) -> DataFrame:
+    """The cleaned listings of the feed as it is now, written once."""
+    return ws.materialize(L.clean_listings(read_feed(spark, sf_dir), ws), "cleaned")
 
 
-def clear_shared() -> None:
-    """Forget the shared cleaned tables, so the next job rebuilds them."""
-    with _shared_lock:
-        _shared.clear()
-
-
-def _shared_table(spark, sf_dir, name, build):
-    key = (spark.sparkContext.applicationId, os.path.abspath(sf_dir), name)
-    with _shared_lock:
-        if key not in _shared:
-            _shared[key] = build()
-        return _shared[key]
-
-
-def shared_cleaned(spark: SparkSession, sf_dir: str) -> DataFrame:
-    def build():
-        ws = workspace(spark, sf_dir, "shared").child(spark.sparkContext.applicationId)
-        return overwrite_table(L.clean_listings(read_feed(spark, sf_dir), ws), ws.path("cleaned_annonces"))
-
-    return _shared_table(spark, sf_dir, "cleaned", build)
-
-
-def shared_accepted(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return L.accepted_rows(shared_cleaned(spark, sf_dir))
-
-
-def shared_dimensions(spark: SparkSession, sf_dir: str) -> dict[str, DataFrame]:
-    def build():
-        ws = workspace(spark, sf_dir, "shared").child(spark.sparkContext.applicationId)
-        dims, _ = L.build_dimensions(shared_accepted(spark, sf_dir), ws)
-        return {k: overwrite_table(v, ws.path(k)) for k, v in dims.items()}
-
-    return _shared_table(spark, sf_dir, "dimensions", build)
+def accepted_feed(spark: SparkSession, sf_dir: str, ws: Workspace) -> DataFrame:
+    """The cleaned listings that the star accepts."""
+    return L.accepted_rows(cleaned_feed(spark, sf_dir, ws))
 
 
 # --- feed: parsing, standardisation and features ----------------------------------------------
@@ -216,21 +186,20 @@ def _dates_in_feed_order(spark, sf_dir):
 
 def fill_forward_job(spark, sf_dir):
     """Missing dates filled with the last present date of an earlier row in feed order."""
-    ws = workspace(spark, sf_dir, "fill_forward")
+    ws = workspace(spark, "fill_forward")
     return ordered_fill(_dates_in_feed_order(spark, sf_dir), "_row_id", "date_publication", ws, "forward")
 
 
 def fill_backward_job(spark, sf_dir):
     """Missing dates filled with the next present date of a later row in feed order."""
-    ws = workspace(spark, sf_dir, "fill_backward")
+    ws = workspace(spark, "fill_backward")
     return ordered_fill(_dates_in_feed_order(spark, sf_dir), "_row_id", "date_publication", ws, "backward")
 
 
 def fill_group_mode_job(spark, sf_dir):
     """Missing districts filled with the most frequent district of the same raw city text."""
-    ws = workspace(spark, sf_dir, "fill_group_mode")
     feed = nullify_text_columns(read_feed(spark, sf_dir).select("_row_id", "ville", "quartier"))
-    return fill_group_mode(feed, "ville", "quartier", ws).select("_row_id", "quartier")
+    return fill_group_mode(feed, "ville", "quartier").select("_row_id", "quartier")
 
 
 def fill_from_keywords_job(spark, sf_dir):
@@ -247,16 +216,14 @@ def fill_by_threshold_job(spark, sf_dir):
 
 def fill_group_median_job(spark, sf_dir):
     """Missing bedrooms, bathrooms and floor filled with the median of the same raw property type."""
-    ws = workspace(spark, sf_dir, "fill_group_median")
     df = prepared_feed(spark, sf_dir).select("_row_id", "type_bien", *R.TYPE_MEDIAN_COLUMNS)
-    return fill_group_median(df, "type_bien", list(R.TYPE_MEDIAN_COLUMNS), ws).select("_row_id", *R.TYPE_MEDIAN_COLUMNS)
+    return fill_group_median(df, "type_bien", list(R.TYPE_MEDIAN_COLUMNS)).select("_row_id", *R.TYPE_MEDIAN_COLUMNS)
 
 
 def fill_median_cascade_job(spark, sf_dir):
     """Missing years filled with the city median, then with the overall median of the filled column."""
-    ws = workspace(spark, sf_dir, "fill_median_cascade")
     df = prepared_feed(spark, sf_dir).select("_row_id", "ville", "annee_construction")
-    return fill_median_cascade(df, "ville", "annee_construction", ws).select("_row_id", "annee_construction")
+    return fill_median_cascade(df, "ville", "annee_construction").select("_row_id", "annee_construction")
 
 
 # --- feed: outliers -----------------------------------------------------------------------------
@@ -264,7 +231,7 @@ def fill_median_cascade_job(spark, sf_dir):
 
 def iqr_flag_job(spark, sf_dir):
     """Per feed row, whether price, area and bedrooms lie inside their interquartile fences."""
-    ws = workspace(spark, sf_dir, "iqr_flag")
+    ws = workspace(spark, "iqr_flag")
     df = ws.materialize(prepared_feed(spark, sf_dir).select("_row_id", *R.FENCE_COLUMNS), "parsed")
     flagged = iqr_flags(df, list(R.FENCE_COLUMNS), R.IQR_FACTOR, ws=ws)
     return flagged.select("_row_id", *[f"{c}_ok" for c in R.FENCE_COLUMNS])
@@ -272,15 +239,17 @@ def iqr_flag_job(spark, sf_dir):
 
 def iqr_filter_job(spark, sf_dir):
     """Feed rows whose price, area and bedrooms all lie inside fences computed over all rows."""
-    ws = workspace(spark, sf_dir, "iqr_filter")
+    ws = workspace(spark, "iqr_filter")
     df = ws.materialize(prepared_feed(spark, sf_dir).select("_row_id", *R.FENCE_COLUMNS), "parsed")
     return iqr_filter(df, list(R.FENCE_COLUMNS), R.IQR_FACTOR, ws=ws)
 
 
 def iqr_filter_approx_job(spark, sf_dir):
     """Fences from approximate quartiles, per column, with the number of rows they keep."""
+    ws = workspace(spark, "iqr_filter_approx")
     df = prepared_feed(spark, sf_dir).select(*R.FENCE_COLUMNS)
-    f = fences(df, list(R.FENCE_COLUMNS), R.IQR_FACTOR, exact=False)
+    # Written first: approximate quartiles may differ between two computations of them.
+    f = ws.materialize(fences(df, list(R.FENCE_COLUMNS), R.IQR_FACTOR), "fences")
     keep = None
     for c in R.FENCE_COLUMNS:
         keep = inside(c) if keep is None else keep & inside(c)
@@ -327,14 +296,14 @@ def table_shape_job(spark, sf_dir):
 
 def describe_numeric_job(spark, sf_dir):
     """Count, mean, deviation, min, exact quartiles and max of each numeric column."""
-    ws = workspace(spark, sf_dir, "describe_numeric")
+    ws = workspace(spark, "describe_numeric")
     parsed = ws.materialize(prepared_feed(spark, sf_dir).select(*R.NUMERIC_COLUMNS), "parsed")
     return P.describe_numeric(parsed, list(R.NUMERIC_COLUMNS), ws=ws)
 
 
 def describe_numeric_approx_job(spark, sf_dir):
     """As describe_numeric, with approximate quartiles."""
-    return P.describe_numeric(prepared_feed(spark, sf_dir), list(R.NUMERIC_COLUMNS), exact=False)
+    return P.describe_numeric(prepared_feed(spark, sf_dir), list(R.NUMERIC_COLUMNS))
 
 
 def distinct_values_job(spark, sf_dir):
@@ -359,13 +328,13 @@ def bottom_values_job(spark, sf_dir):
 
 def sort_by_date_job(spark, sf_dir):
     """Each feed row's position in publication-date order, undated rows last."""
-    ws = workspace(spark, sf_dir, "sort_by_date")
+    ws = workspace(spark, "sort_by_date")
     return P.sort_positions(_dates_in_feed_order(spark, sf_dir), F.col("date_publication"), ws)
 
 
 def surrogate_keys_job(spark, sf_dir):
     """A dense id 1..n per feed row in reception order."""
-    ws = workspace(spark, sf_dir, "surrogate_keys")
+    ws = workspace(spark, "surrogate_keys")
     rows = read_feed(spark, sf_dir).select("_row_id", "recu_le")
     numbered = dense_positions(rows, [F.col("recu_le").asc(), F.col("_row_id").asc()], ws, "seq")
     return numbered.select("_row_id", "seq")
@@ -376,7 +345,7 @@ def surrogate_keys_job(spark, sf_dir):
 
 def clean_listings_job(spark, sf_dir):
     """Cleaned listings, written as the cleaned table and exported as CSV."""
-    ws = workspace(spark, sf_dir, "clean_listings")
+    ws = workspace(spark, "clean_listings")
     cleaned = overwrite_table(L.clean_listings(read_feed(spark, sf_dir), ws), ws.path("cleaned_annonces"))
     write_csv(cleaned, ws.path("cleaned_annonces_csv"))
     return cleaned
@@ -384,26 +353,28 @@ def clean_listings_job(spark, sf_dir):
 
 def csv_sink_job(spark, sf_dir):
     """The cleaned listings exported as CSV and read back."""
-    ws = workspace(spark, sf_dir, "csv_sink")
-    cleaned = shared_cleaned(spark, sf_dir)
+    ws = workspace(spark, "csv_sink")
+    cleaned = cleaned_feed(spark, sf_dir, ws)
     write_csv(cleaned, ws.path("cleaned_annonces_csv"))
     return read_csv(spark, ws.path("cleaned_annonces_csv"), cleaned.schema)
 
 
 def table_overwrite_job(spark, sf_dir):
     """The cleaned-listings table replaced, schema included, and read back."""
-    ws = workspace(spark, sf_dir, "table_overwrite")
-    return overwrite_table(shared_cleaned(spark, sf_dir), ws.path("cleaned_annonces"))
+    ws = workspace(spark, "table_overwrite")
+    return overwrite_table(cleaned_feed(spark, sf_dir, ws), ws.path("cleaned_annonces"))
 
 
 def date_to_string_job(spark, sf_dir):
     """Cleaned publication dates as ISO text."""
-    return shared_cleaned(spark, sf_dir).select("_row_id", date_to_string(F.col("date_publication")).alias("date_text"))
+    ws = workspace(spark, "date_to_string")
+    return cleaned_feed(spark, sf_dir, ws).select("_row_id", date_to_string(F.col("date_publication")).alias("date_text"))
 
 
 def select_rename_job(spark, sf_dir):
     """Cleaned listings projected onto the fact's measures, renamed."""
-    return shared_cleaned(spark, sf_dir).select(
+    ws = workspace(spark, "select_rename")
+    return cleaned_feed(spark, sf_dir, ws).select(
         "_row_id",
         "annonce_id",
         F.col("transaction").alias("type_transaction"),
@@ -414,7 +385,7 @@ def select_rename_job(spark, sf_dir):
 
 def price_per_m2_quick_job(spark, sf_dir):
     """Mean price per m² by standardised city and transaction, straight from the feed."""
-    ws = workspace(spark, sf_dir, "price_per_m2_quick")
+    ws = workspace(spark, "price_per_m2_quick")
     needed = ["_row_id", "annonce_id", "ville", "transaction", *R.FENCE_COLUMNS]
     deduped = ws.materialize(L.prepare_feed(L.deduplicate(read_feed(spark, sf_dir).select(*needed))), "deduplicated")
     df = deduped.withColumn("transaction", L.transaction_from_price(F.col("transaction"), F.col("prix")))
@@ -434,19 +405,20 @@ def price_per_m2_quick_job(spark, sf_dir):
 
 def star_rejects_job(spark, sf_dir):
     """Cleaned listings the star refuses, with the required values they lack; written as a table."""
-    ws = workspace(spark, sf_dir, "star_rejects")
-    return overwrite_table(L.star_rejects(shared_cleaned(spark, sf_dir)), ws.path("rejects"))
+    ws = workspace(spark, "star_rejects")
+    return overwrite_table(L.star_rejects(cleaned_feed(spark, sf_dir, ws)), ws.path("rejects"))
 
 
 def rejects_by_reason_job(spark, sf_dir):
     """Refused cleaned listings per missing required value (a row lacking two values counts under both)."""
-    rejects = L.star_rejects(shared_cleaned(spark, sf_dir))
+    ws = workspace(spark, "rejects_by_reason")
+    rejects = L.star_rejects(cleaned_feed(spark, sf_dir, ws))
     return rejects.select(F.explode("reasons").alias("reason")).groupBy("reason").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def _dimension_job(spark, sf_dir, name):
-    ws = workspace(spark, sf_dir, name)
-    return overwrite_table(shared_dimensions(spark, sf_dir)[name], ws.path(name))
+    ws = workspace(spark, name)
+    return overwrite_table(L.build_dimensions(accepted_feed(spark, sf_dir, ws), ws, [name])[name], ws.path(name))
 
 
 def dim_date_job(spark, sf_dir):
@@ -476,73 +448,78 @@ def dim_price_tier_job(spark, sf_dir):
 
 def lookup_single_key_job(spark, sf_dir):
     """Date key by date and price-tier key by tier, per loaded listing."""
-    ws = workspace(spark, sf_dir, "lookup_single_key")
-    dims = shared_dimensions(spark, sf_dir)
-    df = L.lookup_date(shared_accepted(spark, sf_dir), dims["dim_date"], ws)
-    df = L.lookup_price_tier(df, dims["dim_prix"], ws)
+    ws = workspace(spark, "lookup_single_key")
+    accepted = accepted_feed(spark, sf_dir, ws)
+    dims = L.build_dimensions(accepted, ws, ["dim_date", "dim_prix"])
+    df = L.lookup_date(accepted, dims["dim_date"], unique=True)
+    df = L.lookup_price_tier(df, dims["dim_prix"], unique=True)
     return df.select("_row_id", "annonce_id", "date_id", "prix_id")
 
 
 def lookup_null_safe_job(spark, sf_dir):
     """Location key by city and possibly null district, per loaded listing."""
-    ws = workspace(spark, sf_dir, "lookup_null_safe")
-    df = L.lookup_location(shared_accepted(spark, sf_dir), shared_dimensions(spark, sf_dir)["dim_localisation"], ws)
+    ws = workspace(spark, "lookup_null_safe")
+    accepted = accepted_feed(spark, sf_dir, ws)
+    df = L.lookup_location(accepted, L.build_dimensions(accepted, ws, ["dim_localisation"])["dim_localisation"], unique=True)
     return df.select("_row_id", "annonce_id", "localisation_id")
 
 
 def lookup_property_job(spark, sf_dir):
     """Property key by all eight property attributes, per loaded listing."""
-    ws = workspace(spark, sf_dir, "lookup_property")
-    df = L.lookup_property(shared_accepted(spark, sf_dir), shared_dimensions(spark, sf_dir)["dim_bien"], ws)
+    ws = workspace(spark, "lookup_property")
+    accepted = accepted_feed(spark, sf_dir, ws)
+    df = L.lookup_property(accepted, L.build_dimensions(accepted, ws, ["dim_bien"])["dim_bien"], unique=True)
     return df.select("_row_id", "annonce_id", "bien_id")
 
 
 def lookup_renamed_key_job(spark, sf_dir):
     """Transaction key across differently named columns, per loaded listing."""
-    ws = workspace(spark, sf_dir, "lookup_renamed_key")
-    df = L.lookup_transaction(shared_accepted(spark, sf_dir), shared_dimensions(spark, sf_dir)["dim_transaction"], ws)
+    ws = workspace(spark, "lookup_renamed_key")
+    accepted = accepted_feed(spark, sf_dir, ws)
+    df = L.lookup_transaction(accepted, L.build_dimensions(accepted, ws, ["dim_transaction"])["dim_transaction"], unique=True)
     return df.select("_row_id", "annonce_id", "transaction_id")
 
 
 def build_fact_job(spark, sf_dir):
     """The listing fact: five dimension keys, price and price per m² per accepted listing."""
-    ws = workspace(spark, sf_dir, "build_fact")
-    fact = L.build_fact(shared_accepted(spark, sf_dir), shared_dimensions(spark, sf_dir), ws)
+    ws = workspace(spark, "build_fact")
+    accepted = accepted_feed(spark, sf_dir, ws)
+    fact = L.build_fact(accepted, L.build_dimensions(accepted, ws), unique=True)
     return overwrite_table(fact, ws.path("fait_annonce"))
 
 
 def build_star_job(spark, sf_dir):
     """Validate, then write the five dimensions, the fact and the rejects; one row count per table."""
-    ws = workspace(spark, sf_dir, "build_star")
+    ws = workspace(spark, "build_star")
     store = StarStore(spark, ws.path("star"))
-    version = publish_star(L.build_star(shared_cleaned(spark, sf_dir), ws), store)
+    version = publish_star(L.build_star(cleaned_feed(spark, sf_dir, ws), ws), store)
     return star_counts(store, version, include_rejects=True)
 
 
 def quality_report_job(spark, sf_dir):
     """The eight checks over the star the load writes."""
-    ws = workspace(spark, sf_dir, "quality_report")
+    ws = workspace(spark, "quality_report")
     store = StarStore(spark, ws.path("star"))
-    version = publish_star(L.build_star(shared_cleaned(spark, sf_dir), ws), store)
+    version = publish_star(L.build_star(cleaned_feed(spark, sf_dir, ws), ws), store)
     t = store.tables(["fait_annonce", "dim_date", "dim_localisation"], version)
     return L.quality_checks(t["fait_annonce"], t["dim_date"], t["dim_localisation"])
 
 
 def quality_gate_job(spark, sf_dir):
     """The eight checks run before the write; a failing check blocks the load (the report is returned)."""
-    ws = workspace(spark, sf_dir, "quality_gate")
+    ws = workspace(spark, "quality_gate")
     store = StarStore(spark, ws.path("star"))
     try:
-        return gate_and_publish(L.build_star(shared_cleaned(spark, sf_dir), ws), store, ws.path("gate_report"))
+        return gate_and_publish(L.build_star(cleaned_feed(spark, sf_dir, ws), ws), store, ws.path("gate_report"), ws)
     except QualityGateError as blocked:
         return blocked.report
 
 
 def star_full_refresh_job(spark, sf_dir):
     """The star rebuilt from scratch twice; row counts of the six tables after the second run."""
-    ws = workspace(spark, sf_dir, "star_full_refresh")
+    ws = workspace(spark, "star_full_refresh")
     store = StarStore(spark, ws.path("star"))
-    cleaned = shared_cleaned(spark, sf_dir)
+    cleaned = cleaned_feed(spark, sf_dir, ws)
     publish_star(L.build_star(cleaned, ws), store)
     version = publish_star(L.build_star(cleaned, ws), store)
     return star_counts(store, version, include_rejects=False)
@@ -550,13 +527,13 @@ def star_full_refresh_job(spark, sf_dir):
 
 def listings_end_to_end_job(spark, sf_dir):
     """Stage, clean, load and check: the eight checks over the written star."""
-    ws = workspace(spark, sf_dir, "listings_end_to_end")
+    ws = workspace(spark, "listings_end_to_end")
     return listing_job(read_feed(spark, sf_dir), ws).report
 
 
 def row_count_audit_job(spark, sf_dir):
     """Rows held by each stage: raw, deduplicated, removed as outliers, cleaned, facts, rejects."""
-    ws = workspace(spark, sf_dir, "row_count_audit")
+    ws = workspace(spark, "row_count_audit")
     return listing_job(read_feed(spark, sf_dir), ws).audit
 
 
@@ -566,7 +543,7 @@ def incremental_load_job(spark, sf_dir):
     The earlier tables are first copied to a writable warehouse folder; the
     load then only appends to it.
     """
-    ws = workspace(spark, sf_dir, "incremental_load")
+    ws = workspace(spark, "incremental_load")
     wh = read_warehouse(spark, sf_dir)
     existing = {
         "dim_date": wh.dim_date,
@@ -579,13 +556,13 @@ def incremental_load_job(spark, sf_dir):
     paths = {name: ws.path("warehouse", name) for name in existing}
     for name, df in existing.items():
         df.write.mode("overwrite").parquet(paths[name])
-    incremental_load(paths, shared_accepted(spark, sf_dir), ws)
+    incremental_load(paths, accepted_feed(spark, sf_dir, ws), ws)
     return spark.read.parquet(paths["fait_annonce"])
 
 
 def stage_raw_job(spark, sf_dir):
     """The staging table replaced with the raw feed rows, missing tokens as null, and read back."""
-    ws = workspace(spark, sf_dir, "stage_raw")
+    ws = workspace(spark, "stage_raw")
     return overwrite_table(nullify_text_columns(read_feed(spark, sf_dir)), ws.path("staging_annonces"))
 
 
@@ -619,7 +596,7 @@ def warehouse_quality_report_job(spark, sf_dir):
 
 def enforce_not_null_job(spark, sf_dir):
     """Facts lacking a required value, with reasons; written as a rejects table."""
-    ws = workspace(spark, sf_dir, "enforce_not_null")
+    ws = workspace(spark, "enforce_not_null")
     return overwrite_table(W.enforce_not_null(read_warehouse(spark, sf_dir)), ws.path("rejects"))
 
 
@@ -630,13 +607,13 @@ def enforce_primary_key_job(spark, sf_dir):
 
 def enforce_foreign_keys_job(spark, sf_dir):
     """Facts with an orphaned key, with the orphaned columns; written as a rejects table."""
-    ws = workspace(spark, sf_dir, "enforce_foreign_keys")
-    return overwrite_table(W.enforce_foreign_keys(read_warehouse(spark, sf_dir), ws), ws.path("rejects"))
+    ws = workspace(spark, "enforce_foreign_keys")
+    return overwrite_table(W.enforce_foreign_keys(read_warehouse(spark, sf_dir)), ws.path("rejects"))
 
 
 def validate_warehouse_facts_job(spark, sf_dir):
     """Facts satisfying every constraint; accepted and refused rows are both written."""
-    ws = workspace(spark, sf_dir, "validate_warehouse_facts")
+    ws = workspace(spark, "validate_warehouse_facts")
     accepted, refused = W.validate_facts(read_warehouse(spark, sf_dir), ws)
     overwrite_table(refused, ws.path("refused"))
     return overwrite_table(accepted, ws.path("accepted"))
@@ -652,31 +629,31 @@ def table_scan_job(spark, sf_dir):
 
 def kpi_overview_job(spark, sf_dir):
     """Listing count, mean price and mean area per transaction type and overall."""
-    return W.kpi_overview(read_warehouse(spark, sf_dir), workspace(spark, sf_dir, "kpi_overview"))
+    return W.kpi_overview(read_warehouse(spark, sf_dir))
 
 
 def listings_by_city_job(spark, sf_dir):
     """Count and share per city, with district detail."""
-    return W.listings_by_city(read_warehouse(spark, sf_dir), workspace(spark, sf_dir, "listings_by_city"))
+    return W.listings_by_city(read_warehouse(spark, sf_dir))
 
 
 def listings_by_region_job(spark, sf_dir):
     """Count and share per region from the city-to-region table."""
     regions = spark.read.parquet(table_path(sf_dir, REGIONS))
-    return W.listings_by_region(read_warehouse(spark, sf_dir), regions, workspace(spark, sf_dir, "listings_by_region"))
+    return W.listings_by_region(read_warehouse(spark, sf_dir), regions)
 
 
 def price_per_m2_by_region_job(spark, sf_dir):
     """Count and mean price per m² by region and transaction type."""
     regions = spark.read.parquet(table_path(sf_dir, REGIONS))
-    return W.price_per_m2_by_region(read_warehouse(spark, sf_dir), regions, workspace(spark, sf_dir, "price_per_m2_by_region"))
+    return W.price_per_m2_by_region(read_warehouse(spark, sf_dir), regions)
 
 
 def arrival_delay_job(spark, sf_dir):
     """Per publication month of the deduplicated feed: listings, mean days from publication to reception, and late arrivals (over 30 days)."""
     deduped = L.deduplicate(read_feed(spark, sf_dir))
     day = parse_date(F.col("date_publication"))
-    delay = F.datediff(F.to_date(F.col("recu_le")), day)
+    delay = F.datediff(utc_day(F.col("recu_le")), day)
     rows = deduped.select(F.year(day).cast("int").alias("annee"), F.month(day).cast("int").alias("mois"), delay.alias("_d"))
     return rows.groupBy("annee", "mois").agg(
         F.count(F.lit(1)).alias("listings"),
@@ -687,29 +664,29 @@ def arrival_delay_job(spark, sf_dir):
 
 def price_distribution_job(spark, sf_dir):
     """Counts per transaction type, price tier and equal-width price bucket."""
-    return W.price_distribution(read_warehouse(spark, sf_dir), workspace(spark, sf_dir, "price_distribution"))
+    return W.price_distribution(read_warehouse(spark, sf_dir))
 
 
 def price_trend_job(spark, sf_dir):
     """Monthly mean price per transaction type and its change from the previous month."""
-    return W.price_trend(read_warehouse(spark, sf_dir), workspace(spark, sf_dir, "price_trend"))
+    return W.price_trend(read_warehouse(spark, sf_dir))
 
 
 def price_per_m2_by_city_job(spark, sf_dir):
     """Count and mean price per m² by city and transaction type."""
-    return W.price_per_m2_by_city(read_warehouse(spark, sf_dir), workspace(spark, sf_dir, "price_per_m2_by_city"))
+    return W.price_per_m2_by_city(read_warehouse(spark, sf_dir))
 
 
 def property_type_mix_job(spark, sf_dir):
     """Count and share per property type."""
-    return W.property_type_mix(read_warehouse(spark, sf_dir), workspace(spark, sf_dir, "property_type_mix"))
+    return W.property_type_mix(read_warehouse(spark, sf_dir))
 
 
 def listing_trend_job(spark, sf_dir):
     """Listing counts per year, quarter and month."""
-    return W.listing_trend(read_warehouse(spark, sf_dir), workspace(spark, sf_dir, "listing_trend"))
+    return W.listing_trend(read_warehouse(spark, sf_dir))
 
 
 def star_flat_view_job(spark, sf_dir):
     """One wide row per fact with all its dimension attributes."""
-    return W.star_flat_view(read_warehouse(spark, sf_dir), workspace(spark, sf_dir, "star_flat_view"))
+    return W.star_flat_view(read_warehouse(spark, sf_dir))

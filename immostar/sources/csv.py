@@ -109,7 +109,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("header", True)
         .option("multiLine", True)
         .option("mode", "FAILFAST")
-        .option("nullValue", "")
+        # No field holds this character, so empty quoted text stays text; an empty field is null anyway.
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -71,7 +71,7 @@ class StarStore:
 
     def publish(self, tables: Mapping[str, DataFrame], order: Sequence[str] | None = None) -> str:
         """Write every table into a new version (in ``order``), then commit it. Returns the version."""
-        version = f"{time.strftime('%Y%m%d%H%M%S', time.gmtime())}-{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         for name in order or list(tables):
             tables[name].write.mode("errorifexists").parquet(self.table_path(version, name))
         record = self.spark.createDataFrame([(version, time.time())], "version string, committed_at double")

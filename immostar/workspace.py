@@ -3,8 +3,10 @@
 Intermediate results are written as Parquet rather than cached, so a lost
 executor costs a re-read, not a recomputation, and the lineage of long jobs
 stays short. The shared folder is the one the cluster names in
-``spark.checkpoint.dir``; only when that setting is absent (a bare local
-session) does the SQL warehouse folder stand in for it.
+``spark.checkpoint.dir``. Only in a local session without that setting does the
+SQL warehouse folder stand in for it; on a cluster its absence is an error, since
+executors would write to disks of their own. Intermediate results are deleted
+when the Spark application ends.
 """
 
 from __future__ import annotations
@@ -18,11 +20,13 @@ PACKAGE_FOLDER = "immostar"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints, or the warehouse folder when none is set."""
+    """The cluster's shared folder for checkpoints, or the warehouse folder of a local session that has none."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
@@ -53,5 +57,7 @@ class Workspace:
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once as Parquet under the run's scratch area and return it read back."""
         target = self.scratch_path(name)
-        df.write.mode("overwrite").parquet(target)
+        df.write.parquet(target)
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(target)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
         return self.spark.read.parquet(target)

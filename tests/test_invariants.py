@@ -9,6 +9,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from immostar import queries as Q
@@ -16,6 +17,7 @@ from immostar.functions.dates import parse_date
 from immostar.functions.numeric import coerce_numeric
 from immostar.operators.ordering import dense_positions, ordered_fill
 from immostar.operators.outliers import quartiles
+from immostar.operators.profiling import describe_numeric
 from immostar.plans import listings as L
 from immostar.plans.jobs import QualityGateError, gate_and_publish, incremental_load, publish_star
 from immostar.sources.csv import read_csv, scan_listing_csv, write_csv
@@ -83,8 +85,8 @@ def test_ordered_fill_matches_a_sequential_fill(spark, direction):
 def test_dense_positions_across_ranges_match_row_number(spark, odd):
     feed = Q.read_feed(spark, odd).select("_row_id", "recu_le")
     order = [F.col("recu_le").asc(), F.col("_row_id").asc()]
-    ranged = dense_positions(feed.repartition(5), order, ws_for(spark, "ids"), "seq", known_rows=None)
-    single = dense_positions(feed, order, ws_for(spark, "ids1"), "seq", known_rows=0, single_task_rows=10**9)
+    ranged = dense_positions(feed.repartition(5), order, ws_for(spark, "ids"), "seq")
+    single = feed.withColumn("seq", F.row_number().over(Window.orderBy(*order)).cast("long"))
     assert sorted(ranged.collect()) == sorted(single.collect())
     n = feed.count()
     assert sorted(r["seq"] for r in ranged.collect()) == list(range(1, n + 1))
@@ -203,21 +205,58 @@ def test_cleaning_plan_has_no_python_step(spark, odd):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_ranked_quantiles_match_the_in_memory_ones(spark, odd):
+def test_exact_quartiles_match_one_aggregation(spark, odd):
     df = L.prepare_feed(Q.read_feed(spark, odd))
     cols = ["prix", "surface", "nb_chambres", "etage"]
-    in_memory = quartiles(df, cols).first()
-    ranked = quartiles(df, cols, ws=ws_for(spark, "quantiles"), in_memory_distinct=0).first()
-    assert in_memory.asDict() == ranked.asDict()
-    one = spark.createDataFrame([(7.0,), (None,)], "prix double")
-    assert list(quartiles(one, ["prix"], ws=ws_for(spark, "q1"), in_memory_distinct=0).first()) == [7.0, 7.0]
-
+    want = df.agg(*[F.percentile(c, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(c) for c in cols]).first()
+    got = quartiles(df, cols, ws_for(spark, "quantiles")).first()
+    assert list(got) == pytest.approx([want[c][i] for c in cols for i in (0, 2)], rel=1e-12)
+    summary = {r.column_name: [r.q25, r.q50, r.q75] for r in describe_numeric(df, cols, ws_for(spark, "describe")).collect()}
+    assert all(summary[c] == pytest.approx(want[c], rel=1e-12) for c in cols)
+    one = spark.createDataFrame([(7.0, None), (None, None)], "prix double, vide double")
+    assert list(quartiles(one, ["prix", "vide"], ws_for(spark, "q1")).first()) == [7.0, 7.0, None, None]
+
+
+def test_approximate_quartiles_keep_their_rank_error(spark, sf_mid):
+    values = [r.prix for r in Q.prepared_feed(spark, sf_mid).where("prix IS NOT NULL").select("prix").collect()]
+    for rows, low, high in ((Q.iqr_filter_approx_job(spark, sf_mid), "q1", "q3"), (Q.describe_numeric_approx_job(spark, sf_mid), "q25", "q75")):
+        row = next(r for r in rows.collect() if r.column_name == "prix")
+        for name, share in ((low, 0.25), (high, 0.75)):
+            below, upto = (sum(f(v) for v in values) / len(values) for f in (lambda v: v < row[name], lambda v: v <= row[name]))
+            assert below - 0.001 <= share <= upto + 0.001
+
+
+def test_approximate_fences_keep_the_rows_they_say(spark, sf_mid):
+    fences = {r.column_name: r for r in Q.iqr_filter_approx_job(spark, sf_mid).collect()}
+    inside = " AND ".join(f"{c} BETWEEN {r.lower!r}D AND {r.upper!r}D" for c, r in fences.items())
+    assert {r.rows_kept for r in fences.values()} == {Q.prepared_feed(spark, sf_mid).where(inside).count()}
+
+
+def test_a_changed_feed_gives_new_results_and_leaves_earlier_ones(spark, sf_small, tmp_path):
+    feed = Q.read_feed(spark, sf_small)
+    folders = [str(tmp_path / name / "feed") for name in ("a", "b")]
+    for folder, rows in zip(folders, (feed, feed.where("_row_id % 2 = 0"))):
+        rows.write.parquet(f"{folder}/annonces_raw.parquet")
+    first, other = (Q.select_rename_job(spark, folder) for folder in folders)
+    n, m = first.count(), other.count()
+    assert 0 < m < n
+    feed.limit(50).write.mode("overwrite").parquet(f"{folders[0]}/annonces_raw.parquet")
+    assert Q.select_rename_job(spark, folders[0]).count() <= 50
+    assert (first.count(), other.count()) == (n, m)
+
+
+def test_arrival_delay_does_not_follow_the_session_time_zone(spark, sf_small):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    want = sorted(map(str, Q.arrival_delay_job(spark, sf_small).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert sorted(map(str, Q.arrival_delay_job(spark, sf_small).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
 
-def test_ranked_summary_matches_the_in_memory_one(spark, odd):
-    from immostar.operators.profiling import describe_numeric
 
-    df = L.prepare_feed(Q.read_feed(spark, odd))
-    cols = ["prix", "etage"]
-    a = sorted(describe_numeric(df, cols).collect())
-    b = sorted(describe_numeric(df, cols, ws=ws_for(spark, "describe"), in_memory_distinct=0).collect())
-    assert a == b
+def test_csv_export_keeps_empty_text_apart_from_null(spark):
+    df = spark.createDataFrame([("", None, 1), (None, "", 2), (" a ", 'q"x\ny', 3)], "s string, t string, n int")
+    path = ws_for(spark, "csv").path("empty")
+    write_csv(df, path)
+    assert sorted(read_csv(spark, path, df.schema).collect(), key=lambda r: r.n) == df.collect()
