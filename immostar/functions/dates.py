@@ -26,12 +26,6 @@ def parse_date(c: Column, fmt: str = "yyyy-MM-dd", pattern: str = ISO_DATE_PATTE
     )
 
 
-def parse_date_lenient(c: Column, fmt: str = "yyyy-MM-dd") -> Column:
-    """As :func:`parse_date`, but unparsable text gives null instead of failing."""
-    text = strip_unicode(nullify_missing(c))
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, fmt))
-
-
 def date_parts(c: Column) -> dict[str, Column]:
     """Calendar year, month and quarter (January to March is 1), keyed annee, mois, trimestre."""
     return {

@@ -13,20 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def null_reasons(columns: Sequence[str]) -> Column:
     """Array of the names of the null columns among ``columns``, in that order."""
     return F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]))
 
 
-def split_not_null(df: DataFrame, required: Sequence[str], reasons: str = "reasons") -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, refused rows with ``reasons``): refused rows lack at least one required value."""
-    tagged = df.withColumn(reasons, null_reasons(required))
-    refused = tagged.where(F.size(reasons) > 0)
-    accepted = tagged.where(F.size(reasons) == 0).drop(reasons)
-    return accepted, refused
-
-
 def count_nulls(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``key_column``, ``null_count``: one row per column, from a single aggregation."""
     agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])

@@ -147,9 +147,8 @@ PROPERTY_ATTRS: tuple[str, ...] = (
     "age_estime",
 )
 
-# Fact columns and the five dimension keys, in table order.
+# The five dimension keys of the fact, in table order.
 FACT_KEYS: tuple[str, ...] = ("date_id", "localisation_id", "bien_id", "transaction_id", "prix_id")
-FACT_COLUMNS: tuple[str, ...] = ("annonce_id", *FACT_KEYS, "prix", "prix_m2")
 
 # Labels of the eight warehouse checks.
 CHECK_LABELS: dict[str, str] = {
