@@ -8,7 +8,6 @@ stage at most. All stages but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from immostar.llm import bpe, language, mixing, quality, simhash
 from immostar.llm.storage import saved
@@ -21,20 +20,19 @@ LANGUAGE_SCORE = 0.4
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     classifier = quality.trained(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return quality.rate(docs.withColumn("_text", F.col("text")), classifier, text="_text").where("predicted = 1").select(*docs.columns)
+    return docs.where(quality.scores(classifier, docs.text) >= quality.ACCEPTED)
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language is recognised."""
     network = language.train(docs.where(fold("doc_id", 5) != 0))
-    return language.identify(docs, network).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LANGUAGE_SCORE)).select(*docs.columns)
+    found = language.predictions(network, docs.text)
+    return docs.where((found.lang_pred != language.UNKNOWN) & (found.score >= LANGUAGE_SCORE))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near copies; one row if it is repeated."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.where("doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(first.select(F.col("doc_id").alias("_first")), F.col("doc_id").eqNullSafe(F.col("_first"))).select(*docs.columns).dropDuplicates(["doc_id"])
+    """One document, that with the smallest id, of each group of near copies."""
+    return simhash.one_of_each_group(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -14,9 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immostar.llm.storage import unused_name
 from immostar.llm.training import Adam, fold, sampled
 
 #: Bytes in a window, numbers that stand for a byte, widths of the filters and filters of each width.
@@ -129,11 +130,11 @@ def train(labelled: DataFrame) -> Network:
     return Network.train(sample["text"].tolist(), sample["lang"].tolist())
 
 
-def identify(docs: DataFrame, network: Network, *, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) from every window of each whole text.
+def predictions(network: Network, text: Column) -> Column:
+    """Struct of ``lang_pred`` and ``score`` (0 to 1) from every window of each whole text.
 
     Null texts and texts without a letter, and all texts if the network knows no
-    language, get ``und`` with score 0. Columns of ``docs`` with those names are replaced.
+    language, get ``und`` with score 0.
     """
     tables = network.tables()
 
@@ -150,8 +151,13 @@ def identify(docs: DataFrame, network: Network, *, text: str = "text") -> DataFr
             names = np.array([*network.languages, UNKNOWN], object)
             yield pd.DataFrame({"lang_pred": names[np.where(counts > 0, scores.argmax(axis=1), -1)], "score": np.minimum(scores.max(axis=1) / total, 1.0)})
 
-    predicted = F.pandas_udf(run, "lang_pred string, score double")
-    return docs.withColumn("_p", predicted(text)).withColumns({"lang_pred": F.col("_p.lang_pred"), "score": F.col("_p.score")}).drop("_p")
+    return F.pandas_udf(run, "lang_pred string, score double")(text)
+
+
+def identify(docs: DataFrame, network: Network, *, text: str = "text") -> DataFrame:
+    """Add the fields of ``predictions`` as columns. Columns of ``docs`` with those names are replaced."""
+    found = unused_name(docs, "prediction")
+    return docs.withColumn(found, predictions(network, F.col(text))).withColumns({c: F.col(found)[c] for c in ("lang_pred", "score")}).drop(found)
 
 
 def language_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from immostar.llm.storage import saved
+from immostar.llm.storage import saved, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Bits of the hash used in all, and those that each pass over a boundary bucket adds.
@@ -96,15 +96,14 @@ def _thresholds(sized: DataFrame, left: DataFrame) -> DataFrame:
             return out
 
 
-def mixed_documents(docs: DataFrame, **rule) -> DataFrame:
+def mixed_documents(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", **rule) -> DataFrame:
     """The mixed corpus itself: the rows of ``docs`` with the columns they have, repeated or left out as ``mix`` says."""
-    taken = mix(docs, **rule).where("copies > 0").groupBy("doc_id", "hash").agg(F.max("copies").alias("copies"))
-    keyed = docs.withColumn("_hash", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - HASH_BITS))
-    return (
-        keyed.join(taken.select(F.col("doc_id").alias("_id"), F.col("hash").alias("_key"), F.col("copies").alias("_copies")), F.col("_hash").eqNullSafe(F.col("_key")) & keyed.doc_id.eqNullSafe(F.col("_id")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*[keyed[c] for c in docs.columns])
-    )
+    taken = mix(docs, doc_id=doc_id, text=text, **rule).where("copies > 0").groupBy("doc_id", "hash").agg(F.max("copies").alias("copies"))
+    names = {c: unused_name(docs, f"taken_{c}") for c in taken.columns}
+    taken = taken.withColumnsRenamed(names)
+    same = docs[doc_id].eqNullSafe(taken[names["doc_id"]]) & (F.shiftrightunsigned(F.xxhash64(docs[doc_id], docs[text]), 64 - HASH_BITS) == taken[names["hash"]])
+    copies = names["copies"]
+    return docs.join(taken, same).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
 
 
 def source_mix_job(spark: SparkSession, folder: str) -> DataFrame:

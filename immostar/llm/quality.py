@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immostar.llm.training import Adam, fold, sampled
@@ -114,18 +114,18 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier | None:
     return Classifier.train(*(np.array(list(map(features, x["text"]))) for x in (positive, unlabelled)), float(np.clip(good / known, 0.05, 0.95)))
 
 
-def rate(docs: DataFrame, classifier: Classifier | None, *, text: str = "text") -> DataFrame:
-    """Add ``score`` (0 to 1, higher is better) and ``predicted`` (1 from 0.3 on) for each whole text.
-
-    Null texts count as empty ones. Without a classifier every score is 0.5.
-    Columns of ``docs`` with those names are replaced.
-    """
+def scores(classifier: Classifier | None, text: Column) -> Column:
+    """Score (0 to 1, higher is better) of each whole text; null counts as empty. Without a classifier it is 0.5."""
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield pd.Series(classifier.score(np.array(list(map(features, batch)))) if len(batch) else [], dtype="float64")
 
-    score = F.pandas_udf(run, "double")(text) if classifier else F.lit(0.5)
-    return docs.withColumn("score", score).withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int"))
+    return F.pandas_udf(run, "double")(text) if classifier else F.lit(0.5)
+
+
+def rate(docs: DataFrame, classifier: Classifier | None, *, text: str = "text") -> DataFrame:
+    """Add ``score`` and ``predicted`` (1 from 0.3 on) for each whole text. Columns of ``docs`` with those names are replaced."""
+    return docs.withColumn("score", scores(classifier, F.col(text))).withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int"))
 
 
 def trained(docs: DataFrame, labels: DataFrame) -> Classifier | None:

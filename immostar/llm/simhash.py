@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immostar.llm.components import components, local_roots
-from immostar.llm.storage import saved, tiles
+from immostar.llm.storage import saved, tiles, unused_name
 
 BITS = 64
 #: Reference fingerprints. Any will do; these are the first multiples of the golden ratio's 64-bit fraction.
@@ -49,14 +49,14 @@ def fingerprint(text: bytes, shingle: int, seed: int) -> int:
 
 
 def fingerprints(docs: DataFrame, *, shingle: int = 4, seed: int = 42, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``doc_id``, ``fp`` as a signed long) for every row of ``docs``; 0 for a text without words or null."""
+    """(``doc_id``, ``text_hash``, ``fp`` as a signed long) for every row of ``docs``; ``fp`` is 0 for a text without words or null."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(t, shingle, seed) if t else 0 for t in batch.column(1).cast(pa.binary()).to_pylist()]
-            yield pa.record_batch([batch.column(0), pa.array(np.array(found, np.uint64).view(np.int64))], ["doc_id", "fp"])
+            found = [fingerprint(t, shingle, seed) if t else 0 for t in batch.column(2).cast(pa.binary()).to_pylist()]
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(np.array(found, np.uint64).view(np.int64))], ["doc_id", "text_hash", "fp"])
 
-    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return docs.mapInArrow(run, "doc_id long, fp long")
+    docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    return docs.mapInArrow(run, "doc_id long, text_hash long, fp long")
 
 
 def _linked(cell: pd.DataFrame, max_bits: int) -> pd.DataFrame:
@@ -115,6 +115,13 @@ def near_links(prints: DataFrame, *, max_bits: int = 4, blocks: int = 6) -> Data
     )
 
 
+def _grouped(docs: DataFrame, max_bits: int, **how) -> DataFrame:
+    """The rows of ``fingerprints`` with ``root``, the same for all that links connect."""
+    prints = saved(fingerprints(docs, **how), "prints")
+    roots = components(near_links(prints, max_bits=max_bits))
+    return prints.join(roots, prints.fp == roots.node, "left").select("doc_id", "text_hash", "fp", F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, *, shingle: int = 4, max_bits: int = 4, seed: int = 42, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents whose fingerprints are linked: one row per row of ``docs``.
 
@@ -123,13 +130,26 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 4, max_bits: int = 4, see
     words have fingerprint zero and are linked like any other. A null ``doc_id``
     stays null and names a group only if no member has another.
     """
-    prints = saved(fingerprints(docs, shingle=shingle, seed=seed, doc_id=doc_id, text=text), "prints")
-    roots = components(near_links(prints, max_bits=max_bits))
-    rooted = prints.join(roots, prints.fp == roots.node, "left").select("doc_id", "fp", F.coalesce("root", "fp").alias("root"))
+    rooted = _grouped(docs, max_bits, shingle=shingle, seed=seed, doc_id=doc_id, text=text)
     names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rooted.join(names, "root").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def one_of_each_group(docs: DataFrame, *, shingle: int = 4, max_bits: int = 4, seed: int = 42, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``docs`` without their near copies: each group keeps the row with the smallest ``doc_id``.
+
+    A null ``doc_id`` comes last. Of several texts under that id in one group the
+    one with the smallest hash stays, and of repeated rows one.
+    """
+    rooted = _grouped(docs, max_bits, shingle=shingle, seed=seed, doc_id=doc_id, text=text)
+    key, digest = unused_name(docs, "first_id"), unused_name(docs, "first_hash")
+    first = rooted.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")).alias("first"))
+    first = first.select(F.col("first.doc_id").alias(key), F.col("first.text_hash").alias(digest))
+    same = docs[doc_id].cast("long").eqNullSafe(first[key]) & (F.xxhash64(docs[text]) == first[digest])
+    # Aliases, since Spark cannot compare the result with ``docs`` by exceptAll if both share column ids.
+    return docs.join(first, same).dropDuplicates([key, digest]).select(*[F.col(c).alias(c) for c in docs.columns])
+
+
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, at most 4 differing bits."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))

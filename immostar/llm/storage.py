@@ -40,6 +40,14 @@ def forget(*tables: DataFrame) -> None:
         table._saved_in.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(table._saved_in, True)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores before it as it takes to differ from all columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def tiles(rows: DataFrame, keys: list[str], spread: Column, *, tile_rows: int, cells: int) -> DataFrame:
     """Deal rows that share ``keys`` into groups of bounded size in which every pair meets once.
 

@@ -44,6 +44,15 @@ def test_models_on_odd_rows(spark, labels):
         assert (named[3].lang_pred == "und") == (known is not docs)
 
 
+def test_stages_leave_columns_of_any_name_as_they_are(spark, sf_small):
+    extra = ["score", "predicted", "lang_pred", "prediction", "first_id", "first_hash", "taken_copies", "copies", "hash", "size", "root", "fp", "_text"]
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").withColumns({c: F.concat(F.lit(c), "doc_id") for c in extra})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf_small)
+        assert kept.columns == docs.columns and kept.count() > 0, name
+        assert kept.where(" OR ".join(f"`{c}` != concat('{c}', doc_id)" for c in extra)).isEmpty(), name
+
+
 def test_stages_on_an_empty_table(spark, sf_small):
     none = spark.read.parquet(f"{sf_small}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:

@@ -69,6 +69,13 @@ def test_links_against_all_pairs(spark, monkeypatch, tile_rows):
     assert {r.node: r.root for r in found.collect()} == {v: r for v, r in want.items() if v != r}
 
 
+def test_one_row_of_each_group_stays(spark):
+    long = " ".join(f"w{i}" for i in range(400))
+    rows = [(5, long, 1), (3, long.upper(), 2), (None, long, 3), (None, "solo text", 4), (None, "another one", 5), (8, "other text", 6), (8, "other text", 6), (8, "a third text", 7), (4, None, 8), (6, "", 9)]
+    kept = simhash.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, first_id int"))
+    assert sorted(r.first_id for r in kept.collect()) == [2, 4, 5, 6, 7, 8]
+
+
 def test_documents_with_nulls_ties_and_clashing_columns(spark):
     long = " ".join(f"w{i}" for i in range(400))
     rows = [(5, long, 1), (3, long.upper(), 1), (9, long.replace("w7 ", "w8 "), 1), (4, None, 1), (2, " \t", 1), (None, "solo text", 1), (8, "other text", 1), (8, "other text", 1)]
