@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immostar.llm.storage import unused_name
+from immostar.llm.storage import saved, unused_name
 from immostar.llm.training import Adam, fold, sampled
 
 #: Bytes in a window, numbers that stand for a byte, widths of the filters and filters of each width.
@@ -164,4 +164,5 @@ def language_job(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from the documents of four folds in five."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
     network = train(docs.where(fold("doc_id", 5) != 0))
-    return identify(docs.select("doc_id", "text"), network).select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+    found = identify(docs.select("doc_id", "text"), network)
+    return saved(found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score"), "languages")

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from immostar.llm.storage import saved
 from immostar.llm.training import Adam, fold, sampled
 
 #: Trusted positives and unlabelled documents that the classifier is fitted on, and the characters of each that are used for it.
@@ -137,4 +138,4 @@ def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     classifier = trained(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return rate(docs, classifier).select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
+    return saved(rate(docs, classifier).select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted"), "qualities")
