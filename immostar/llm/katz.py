@@ -27,8 +27,8 @@ from immostar.llm.training import fold
 
 #: The token after the last word of a text. It also stands before the first.
 END = np.uint64(0x5851F42D4C957F2D)
-#: Counts up to this one are discounted. Pairs seen less often than PAIR_COUNT are left to backoff.
-DISCOUNTED, PAIR_COUNT = 5, 2
+#: Counts up to this one are discounted.
+DISCOUNTED = 5
 #: The most frequent entries of the model that every task holds; the rest are joined.
 HELD_ENTRIES = 1_000_000
 #: Bytes of text that are hashed together.
@@ -164,7 +164,7 @@ class Model:
 
         counts = Observation()
         pairs = docs.mapInArrow(_counted_pairs, "before long, word long, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
-        pairs = saved(pairs.observe(counts, *_seen()).where(F.col("n") >= PAIR_COUNT), "pairs")
+        pairs = saved(pairs.observe(counts, *_seen()), "pairs")
         written.append(pairs)
         factors = discounts([counts.get[f"n{r}"] for r in range(1, DISCOUNTED + 2)])
         history = words.select(F.col("word").alias("before"), F.col("n").alias("total"))

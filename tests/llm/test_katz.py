@@ -50,8 +50,7 @@ def test_scores_against_plain_counting(spark, monkeypatch, held):
     unknown = 1 - sum(single.values())
     after = defaultdict(dict)
     for (a, b), c in pairs.items():
-        if c >= katz.PAIR_COUNT:
-            after[a][b] = cut(c, seen(pairs)) / words[a]
+        after[a][b] = cut(c, seen(pairs)) / words[a]
     weight = {}
     for a, found in after.items():
         total = sum(found.values())
@@ -72,3 +71,12 @@ def test_nothing_to_learn_from(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     rows = katz.score(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), katz.Model(none)).collect()
     assert [(r.n_tokens, r.n_known, r.base_score, r.score) for r in rows] == [(3, 0, 0, 0)]
+
+
+def test_pairs_seen_once_are_known(spark):
+    docs = spark.createDataFrame([(1, "red fox"), (2, "blue owl"), (3, "red red owl owl fox fox blue blue")], "doc_id long, text string")
+    model = katz.Model(docs)
+    assert model.entries.where("known = 0").count() == 14
+    row = katz.score(docs.where("doc_id = 2"), model).first()
+    # Each of its three pairs was seen once, after a word seen three times.
+    assert row.score == pytest.approx(3 * math.log10(katz.discounts([13, 1, 0, 0, 0, 0])[0] / 3))
