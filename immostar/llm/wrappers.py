@@ -3,8 +3,9 @@
 Pages of one host come from few templates. Aligning their tag streams gives a
 union-free regular expression of the template, the wrapper: what only some pages
 have becomes optional, what follows itself becomes a repeated group, and text
-becomes a slot that is either the same on all pages or filled by each page. The
-slots of the article are then read from every page.
+becomes a slot that is either the same on all pages or filled by each page. From
+every page the article elements are then read, or the slots that it fills itself
+if it has none.
 """
 
 from __future__ import annotations
@@ -102,7 +103,8 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
     yield from flush()
 
 
-#: A wrapper is a list of items: [symbol, "" or "?" or "+" or "*", items], or for a text slot ["#", mark, checksum or null if texts differ].
+#: A wrapper is a list of items: [symbol, "" or "?" or "+" or "*", items], or for a text slot ["#", mark, number].
+#: The number is null if texts differ, else twice their checksum, plus one if several pages have that text.
 Wrapper = list
 
 
@@ -115,37 +117,43 @@ def page_wrapper(page: str) -> Wrapper:
             if depth >= shared:
                 items.append([symbol, "", []])
             items = items[-1][2]
-        items.append(["#", "", zlib.crc32(text.encode())])
-    return _folded(root)
+        items.append(["#", "", 2 * zlib.crc32(text.encode())])
+    return _folded(root, False)
 
 
-def _folded(items: Wrapper) -> Wrapper:
+def _folded(items: Wrapper, pages: bool) -> Wrapper:
     out: Wrapper = []
     for symbol, mark, inner in items:
-        item = [symbol, mark, inner if symbol == "#" else _folded(inner)]
+        item = [symbol, mark, inner if symbol == "#" else _folded(inner, pages)]
         if out and out[-1][0] == symbol:
-            out[-1] = _joined(out[-1], item)
+            out[-1] = _joined(out[-1], item, pages)
             out[-1][1] = "*" if out[-1][1] in ("?", "*") else "+"
         else:
             out.append(item)
     return out
 
 
-def _joined(a: list, b: list) -> list:
+def _joined(a: list, b: list, pages: bool) -> list:
     marks = {a[1], b[1]}
     mark = "*" if "*" in marks or marks == {"?", "+"} else "+" if "+" in marks else "?" if "?" in marks else ""
-    return [a[0], mark, (a[2] if a[2] == b[2] else None) if a[0] == "#" else aligned(a[2], b[2])]
+    if a[0] != "#":
+        return [a[0], mark, aligned(a[2], b[2], pages)]
+    same = None not in (a[2], b[2]) and a[2] // 2 == b[2] // 2
+    return ["#", mark, a[2] | b[2] | pages if same else None]
 
 
-def aligned(a: Wrapper, b: Wrapper) -> Wrapper:
-    """The wrapper of all pages of either wrapper: items in both are joined, the others become optional."""
+def aligned(a: Wrapper, b: Wrapper, pages: bool = True) -> Wrapper:
+    """The wrapper of all pages of either wrapper: items in both are joined, the others become optional.
+
+    ``pages`` is false for two parts of the same page.
+    """
     out: Wrapper = []
     for kind, i, j, k, n in difflib.SequenceMatcher(None, [x[0] for x in a], [x[0] for x in b], autojunk=False).get_opcodes():
         if kind == "equal":
-            out += map(_joined, a[i:j], b[k:n])
+            out += [_joined(x, y, pages) for x, y in zip(a[i:j], b[k:n])]
         else:
             out += [[s, "*" if mark in ("+", "*") else "?", inner] for s, mark, inner in [*a[i:j], *b[k:n]]]
-    return _folded(out)
+    return _folded(out, pages)
 
 
 def expression(wrapper: Wrapper) -> str:
@@ -153,26 +161,37 @@ def expression(wrapper: Wrapper) -> str:
     return "".join(f"{'text' if s == '#' else f'<{s}>({expression(inner)})'}{mark}" for s, mark, inner in wrapper)
 
 
+def _in_article(path: tuple[str, ...]) -> bool:
+    return any(set(symbol.split(".")) & MAIN for symbol in path)
+
+
 def main_slots(wrapper: Wrapper) -> list[str]:
-    """Paths of the slots that hold the article.
+    """Paths of the slots that can hold main text.
 
-    These are the slots inside the article elements, or all slots if the wrapper has
-    none, without those that stand aside. Outside an article element, a text that is
-    the same on all of several pages belongs to the template.
+    These are the slots inside article elements and those that pages fill
+    themselves, without those that stand aside. Outside an article element, a text
+    that is the same on several pages belongs to the template.
     """
-    slots: list[tuple[str, bool, bool]] = []
+    slots: set[str] = set()
 
-    def visit(items: Wrapper, path: str, inside: bool) -> None:
+    def visit(items: Wrapper, path: tuple[str, ...]) -> None:
         for symbol, _, inner in items:
             if symbol == "#":
-                slots.append((path, inside, inner is None))
+                if inner is None or inner % 2 == 0 or _in_article(path):
+                    slots.add("/" + "/".join(path))
             elif not symbol.startswith("-"):
-                visit(inner, f"{path}/{symbol}", inside or bool(set(symbol.split(".")) & MAIN))
+                visit(inner, (*path, symbol))
+
+    visit(wrapper, ())
+    return sorted(slots)
+
 
-    visit(wrapper, "", False)
-    if any(inside for _, inside, _ in slots):
-        return sorted({path for path, inside, _ in slots if inside})
-    return sorted({path for path, _, varies in slots if varies} or {path for path, _, _ in slots})
+def main_text(page: str, slots: set[str]) -> str:
+    """The text of a page's article elements, else that in ``slots``, else all that does not stand aside."""
+    found = [(path, line) for path, _, line in blocks(page) if not any(symbol.startswith("-") for symbol in path)]
+    article = [line for path, line in found if _in_article(path)]
+    own = article or [line for path, line in found if "/" + "/".join(path) in slots]
+    return "\n".join(own or [line for _, line in found])
 
 
 def _merged(wrappers: pd.DataFrame) -> pd.DataFrame:
@@ -219,7 +238,7 @@ def extract(pages: DataFrame, *, url: str = "url", page: str = "html") -> DataFr
                 if wrapper is not None and wrapper not in known:
                     known[wrapper] = set(main_slots(json.loads(wrapper)))
                 slots = known.get(wrapper, ())
-                out.append("\n".join(line for path, _, line in blocks(text or "") if "".join(f"/{s}" for s in path) in slots))
+                out.append(main_text(text or "", slots))
             yield pd.Series(out, dtype=object)
 
     rows = pages.select("page_id", F.col(url).alias("url"), F.col(page).alias("html"), _host(url).alias("host"))

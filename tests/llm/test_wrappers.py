@@ -33,3 +33,17 @@ def test_alignment_finds_optional_and_repeated_groups():
 def test_template_text_without_an_article_element():
     wrapper = W.aligned(*(W.page_wrapper(f"<div><h2>Welcome</h2><p>{text}</p></div>") for text in ("one", "two")))
     assert W.main_slots(wrapper) == ["/div/p"]
+
+
+def test_host_with_two_templates(spark):
+    other = "<body><div class='top'>Welcome</div><div class='content'><h1>Title {n}</h1><p>Text {n}</p></div><div class='sidebar'>Side {n}</div></body>"
+    single = "<body><section><p>Lone page</p></section></body>"
+    pages = [PAGE.format(n=n, body=f"<p>Body {n}") for n in range(3)] + [other.format(n=n) for n in range(3, 6)] + [single]
+    for host in ("http://a.example/", ""):
+        found = W.extract(spark.createDataFrame([(i, f"{host}{i}", p) for i, p in enumerate(pages)], "page_id long, url string, html string")).collect()
+        assert [r.text for r in sorted(found)] == [f"Head {n} & more\nBody {n}" for n in range(3)] + [f"Title {n}\nText {n}" for n in range(3, 6)] + ["Lone page"]
+
+
+def test_text_of_a_single_page_is_not_the_templates():
+    wrapper = W.aligned(W.page_wrapper("<div><p>one</p></div>"), W.page_wrapper("<div><p>two</p><ul><li>x<li>x</ul></div>"))
+    assert W.main_slots(wrapper) == ["/div/p", "/div/ul/li"]
