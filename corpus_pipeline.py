@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each document, checked by decoding, as counts and checksums."""
+    """Token ids of each document, with their count and the checksums of the ids and of the text that they decode to."""
     return bpe.encode_corpus(docs)
 
 

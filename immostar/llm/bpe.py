@@ -198,20 +198,20 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def digests(decoded: DataFrame) -> DataFrame:
-    """Sizes and checksums of (``doc_id``, ``ids``, ``text``): ids in decimal joined by commas, and the text in UTF-8."""
+    """``ids`` of (``doc_id``, ``ids``, ``text``) with sizes and checksums: ids in decimal joined by commas, and the text in UTF-8."""
     return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
 def encode_corpus(docs: DataFrame) -> DataFrame:
-    """Encode ``docs`` with the vocabulary in TOKENIZER_DIR, decode the ids again and return the digests."""
+    """Encode ``docs`` with the vocabulary in TOKENIZER_DIR, decode the ids again and return them with their digests."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return digests(decode(encode(docs, vocabulary), vocabulary))
 
 
 def encode_decode_job(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode it again, and return token counts with checksums of both."""
-    return encode_corpus(spark.read.parquet(f"{folder}/documents.parquet"))
+    return encode_corpus(spark.read.parquet(f"{folder}/documents.parquet")).drop("ids")

@@ -44,4 +44,4 @@ def test_digests_of_nothing(spark, text):
     docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
     row = bpe.digests(bpe.decode(bpe.encode(docs, PATH), PATH)).first()
     empty = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
-    assert row == (1, 0, empty, empty)
+    assert row == (1, [], 0, empty, empty)

@@ -1,10 +1,12 @@
 """The corpus pipeline and the trained models on whole tables."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from immostar.llm import language, quality
+from immostar.llm import bpe, language, quality
 
 
 def test_stages_keep_columns_and_take_effect(spark, sf_mid):
@@ -16,7 +18,10 @@ def test_stages_keep_columns_and_take_effect(spark, sf_mid):
         assert 0.5 * rows < kept.count() <= rows, name
         assert not kept.exceptAll(docs).collect()
     last = corpus_pipeline.run(spark, sf_mid)
-    assert last.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] and last.count() > 0
+    assert last.columns == ["doc_id", "ids", "n_tokens", "ids_sha256", "decoded_sha256"] and last.count() > 0
+    codec = bpe.codec(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}
+    assert all(codec.decode(r.ids) == texts[r.doc_id] and len(r.ids) == r.n_tokens for r in last.collect())
 
 
 def test_language_of_held_out_documents(spark, sf_mid):
