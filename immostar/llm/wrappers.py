@@ -201,12 +201,10 @@ def _merged(wrappers: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"host": [wrappers["host"].iloc[0]], "wrapper": [json.dumps(out)]})
 
 
-def infer_wrappers(pages: DataFrame, *, url: str = "url", page: str = "html") -> DataFrame:
-    """One ``wrapper`` (JSON) per ``host`` from all its pages; pages without a host share the empty one.
+def page_wrappers(pages: DataFrame, *, url: str = "url", page: str = "html") -> DataFrame:
+    """The different wrappers of single pages: (``host``, ``wrapper``, ``part``), where ``part`` deals those of a host into groups.
 
-    Pages are first merged in groups of bounded size. The few different results
-    of a host are then merged into one, so a host with most of the pages is no
-    burden to a single task.
+    Pages that have the same wrapper count once, so copies of a page do not fill a group.
     """
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
@@ -214,8 +212,18 @@ def infer_wrappers(pages: DataFrame, *, url: str = "url", page: str = "html") ->
 
     rows = pages.where(F.length(page) > 0).select(_host(url).alias("host"), F.col(page).alias("html"))
     groups = rows.count() // PAGES_TOGETHER + 1
-    single = rows.select("host", F.pmod(F.xxhash64("html"), F.lit(groups)).alias("part"), F.pandas_udf(run, "string")("html").alias("wrapper"))
-    partial = single.groupBy("host", "part").applyInPandas(_merged, "host string, wrapper string").distinct()
+    single = rows.select("host", F.pandas_udf(run, "string")("html").alias("wrapper")).distinct()
+    return single.withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(groups)))
+
+
+def infer_wrappers(pages: DataFrame, *, url: str = "url", page: str = "html") -> DataFrame:
+    """One ``wrapper`` (JSON) per ``host`` from all its pages; pages without a host share the empty one.
+
+    Pages are first merged in groups of bounded size. The few different results
+    of a host are then merged into one, so a host with most of the pages is no
+    burden to a single task.
+    """
+    partial = page_wrappers(pages, url=url, page=page).groupBy("host", "part").applyInPandas(_merged, "host string, wrapper string").distinct()
     return partial.groupBy("host").applyInPandas(_merged, "host string, wrapper string")
 
 

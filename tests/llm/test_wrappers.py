@@ -47,3 +47,8 @@ def test_host_with_two_templates(spark):
 def test_text_of_a_single_page_is_not_the_templates():
     wrapper = W.aligned(W.page_wrapper("<div><p>one</p></div>"), W.page_wrapper("<div><p>two</p><ul><li>x<li>x</ul></div>"))
     assert W.main_slots(wrapper) == ["/div/p", "/div/ul/li"]
+
+
+def test_copies_of_a_page_count_once(spark):
+    pages = [(f"http://a.example/{i}", PAGE.format(n=i // 40, body="<p>Copy")) for i in range(80)]
+    assert W.page_wrappers(spark.createDataFrame(pages, "url string, html string")).count() == 2
