@@ -19,11 +19,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immostar.llm.storage import saved
-from immostar.llm.training import Adam, fold, sampled
+from immostar.llm.storage import forget, saved
+from immostar.llm.training import Adam, fold, picked
 
-#: Trusted positives and unlabelled documents that the classifier is fitted on, and the characters of each that are used for it.
-POSITIVES, UNLABELLED, TRAIN_CHARACTERS = 6000, 8000, 20_000
+#: Trusted positives and unlabelled documents that the classifier is fitted on.
+POSITIVES, UNLABELLED = 6000, 8000
 HIDDEN = 24
 #: Score from which a document counts as good.
 ACCEPTED = 0.3
@@ -98,21 +98,34 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -50, 50)))
 
 
+def sampled_features(docs: DataFrame, rows: int) -> np.ndarray:
+    """Features of at most ``rows`` whole documents. They are worked out in tasks, so no text reaches the driver."""
+    def run(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            yield pd.Series([features(t) for t in batch], dtype=object)
+
+    described = docs.select("doc_id", F.pandas_udf(run, "array<double>")("text").alias("features"))
+    table = saved(picked(described, rows, F.xxhash64("doc_id")).select("features"), "features")
+    found = np.array(sorted(table.toArrow()["features"].to_pylist()))
+    forget(table)
+    return found
+
+
 def train(docs: DataFrame, labels: DataFrame) -> Classifier | None:
     """Fit to documents that ``labels`` (``doc_id``, ``quality``) trusts, against documents that it does not mention.
 
     The class prior is the share of good ones among the labelled documents, kept
-    between 0.05 and 0.95. Only bounded samples reach the driver. Without any trusted
+    between 0.05 and 0.95. Only features of bounded samples reach the driver. Without any trusted
     or unlabelled document there is nothing to learn and the result is None.
     """
     labels = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     good, known = labels.agg(F.sum("quality"), F.count("*")).first()
     docs = docs.select("doc_id", "text")
-    positive = sampled(docs.join(labels.where("quality = 1"), "doc_id", "left_semi"), POSITIVES, TRAIN_CHARACTERS)
-    unlabelled = sampled(docs.join(labels, "doc_id", "left_anti"), UNLABELLED, TRAIN_CHARACTERS)
-    if positive.empty or unlabelled.empty:
+    positive = sampled_features(docs.join(labels.where("quality = 1"), "doc_id", "left_semi"), POSITIVES)
+    unlabelled = sampled_features(docs.join(labels, "doc_id", "left_anti"), UNLABELLED)
+    if not len(positive) or not len(unlabelled):
         return None
-    return Classifier.train(*(np.array(list(map(features, x["text"]))) for x in (positive, unlabelled)), float(np.clip(good / known, 0.05, 0.95)))
+    return Classifier.train(positive, unlabelled, float(np.clip(good / known, 0.05, 0.95)))
 
 
 def scores(classifier: Classifier | None, text: Column) -> Column:

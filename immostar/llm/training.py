@@ -13,18 +13,23 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds, F.lit(1)).cast("int")
 
 
-def bounded_sample(df: DataFrame, rows: int, key: Column) -> pd.DataFrame:
+def picked(df: DataFrame, rows: int, key: Column) -> DataFrame:
     """At most ``rows`` rows of ``df``, picked by the hash ``key``, so that a rerun picks the same ones."""
     span = 1 << 30
     # Three deviations below the bound, so that the limit hardly ever cuts.
     share = max(rows - 3 * rows**0.5, 1) / max(df.count(), 1)
-    return df.where(F.pmod(key, F.lit(span)) < int(min(share, 1) * span)).limit(rows).toArrow().to_pandas()
+    return df.where(F.pmod(key, F.lit(span)) < int(min(share, 1) * span)).limit(rows)
+
+
+def bounded_sample(df: DataFrame, rows: int, key: Column) -> pd.DataFrame:
+    """The rows that ``picked`` picks."""
+    return picked(df, rows, key).toArrow().to_pandas()
 
 
 def sampled(docs: DataFrame, rows: int, characters: int) -> pd.DataFrame:
     """At most ``rows`` documents with ``text`` cut after ``characters``: what a model is fitted on."""
-    picked = bounded_sample(docs.withColumn("text", F.substring("text", 1, characters)), rows, F.xxhash64("doc_id"))
-    return picked.sort_values(["doc_id", "text"], ignore_index=True)
+    sample = bounded_sample(docs.withColumn("text", F.substring("text", 1, characters)), rows, F.xxhash64("doc_id"))
+    return sample.sort_values(["doc_id", "text"], ignore_index=True)
 
 
 class Adam:

@@ -62,3 +62,9 @@ def test_stages_on_an_empty_table(spark, sf_small):
     none = spark.read.parquet(f"{sf_small}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, none, sf_small).count() == 0
+
+
+def test_quality_is_learned_from_whole_texts(spark):
+    docs = spark.createDataFrame([(i, "good words " * 5000) for i in range(8)], "doc_id long, text string")
+    classifier = quality.train(docs, spark.createDataFrame([(i, 1) for i in range(4)], "doc_id long, quality int"))
+    assert classifier.mean == pytest.approx(quality.features("good words " * 5000))
