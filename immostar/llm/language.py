@@ -125,8 +125,8 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def train(labelled: DataFrame) -> Network:
-    """Fit a network to a bounded sample of (``doc_id``, ``text``, ``lang``); rows without text or language are left out."""
-    sample = sampled(labelled.where("lang IS NOT NULL AND text IS NOT NULL AND text != ''").select("doc_id", "text", "lang"), TRAIN_DOCS, TRAIN_CHARACTERS)
+    """Fit a network to a bounded sample of every language in (``doc_id``, ``text``, ``lang``); rows without text or language are left out."""
+    sample = sampled(labelled.where("lang IS NOT NULL AND text IS NOT NULL AND text != ''").select("doc_id", "text", "lang"), "lang", TRAIN_DOCS, TRAIN_CHARACTERS)
     return Network.train(sample["text"].tolist(), sample["lang"].tolist())
 
 

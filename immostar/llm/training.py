@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,10 +26,33 @@ def bounded_sample(df: DataFrame, rows: int, key: Column) -> pd.DataFrame:
     return picked(df, rows, key).toArrow().to_pandas()
 
 
-def sampled(docs: DataFrame, rows: int, characters: int) -> pd.DataFrame:
-    """At most ``rows`` documents with ``text`` cut after ``characters``: what a model is fitted on."""
-    sample = bounded_sample(docs.withColumn("text", F.substring("text", 1, characters)), rows, F.xxhash64("doc_id"))
-    return sample.sort_values(["doc_id", "text"], ignore_index=True)
+def even_share(counts: list[int], rows: int) -> int:
+    """How many rows each group may give, one at the least, so that all give about ``rows`` together."""
+    left = rows
+    for i, n in enumerate(sorted(counts)):
+        share = max(left // (len(counts) - i), 1)
+        if n > share:
+            return share
+        left -= n
+    return max(counts, default=0)
+
+
+def sampled(docs: DataFrame, label: str, rows: int, characters: int) -> pd.DataFrame:
+    """About ``rows`` documents with ``text`` cut after ``characters``: what a model is fitted on.
+
+    Each value of ``label`` gives the same number, or all it has if these are fewer, so none is missing.
+    """
+    counts = docs.groupBy(label).agg(F.count("*").alias("_n")).toArrow()
+    each, span = even_share(counts["_n"].to_pylist(), rows), 1 << 30
+    counts = docs.sparkSession.createDataFrame(counts.to_pylist(), f"{label} string, _n long")
+    # Twice as many as needed and some more pass the hash, so that only few rows have to be ranked and hardly ever too few.
+    drawn = (
+        docs.withColumn("_key", F.pmod(F.xxhash64("doc_id", "text"), F.lit(span))).join(F.broadcast(counts), label)
+        .where(F.col("_key") < F.lit(span * (2.0 * each + 30)) / F.col("_n"))
+        .withColumn("text", F.substring("text", 1, characters))
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(label).orderBy("_key", "doc_id", "text")))
+    )
+    return drawn.where(F.col("_rank") <= each).select(docs.columns).toArrow().to_pandas().sort_values(["doc_id", "text"], ignore_index=True)
 
 
 class Adam:
