@@ -22,6 +22,12 @@ def dedup_first(df: DataFrame, key: Column, order: str = "_row_id") -> DataFrame
     return df.groupBy(key.alias("_key")).agg(first).select(*[F.col(f"_first.{c}").alias(c) for c in df.columns])
 
 
+def drop_exact_copies(df: DataFrame, order: str = "_row_id") -> DataFrame:
+    """Drop every row that equals an earlier one in all columns but ``order`` (nulls equal nulls)."""
+    content = [c for c in df.columns if c != order]
+    return df.groupBy(*content).agg(F.min(order).alias(order)).select(*df.columns)
+
+
 def first_row_ids(df: DataFrame, key: Column, order: str = "_row_id") -> DataFrame:
     """One row per key (null one key): the smallest ``order`` value, as ``_first_id``."""
     return df.groupBy(key.alias("_key")).agg(F.min(order).alias("_first_id")).select("_first_id")

@@ -65,6 +65,21 @@ def star_counts(store: StarStore, version: str, include_rejects: bool = True) ->
     return out
 
 
+def republish_star(feed: DataFrame, store: StarStore, ws: Workspace) -> tuple[str, DataFrame]:
+    """Rebuild the star from a feed that replaced the one before: (new version, its ``table_name`` and ``row_count``).
+
+    The superseded star and all intermediate tables are deleted once the new
+    star is committed, so readers find a complete star at any time. The counts
+    are written too and outlive the star.
+    """
+    run = ws.child("rebuild")
+    version = publish_star(L.build_star(run.materialize(L.clean_listings(feed, run), "cleaned"), run), store)
+    counts = overwrite_table(star_counts(store, version), ws.path("loads", version))
+    store.drop_superseded()
+    run.drop_scratch()
+    return version, counts
+
+
 def gate_and_publish(star: L.Star, store: StarStore, report_path: str, ws: Workspace | None = None) -> DataFrame:
     """Run the eight checks on the star before writing it; publish only when all pass.
 
@@ -121,7 +136,7 @@ def listing_job(raw: DataFrame, ws: Workspace) -> ListingRun:
     """
     staging = overwrite_table(nullify_text_columns(raw), ws.path("staging_annonces"))
     deduped = ws.materialize(L.prepare_feed(L.deduplicate(staging)), "deduplicated")
-    cleaned = overwrite_table(L.finish(L.remove_outliers(ws.materialize(L.impute(deduped), "imputed"), ws)), ws.path("cleaned_annonces"))
+    cleaned = overwrite_table(L.finish(L.remove_outliers(ws.materialize(L.impute(deduped, ws), "imputed"), ws)), ws.path("cleaned_annonces"))
     write_csv(cleaned, ws.path("cleaned_annonces_csv"))
     store = StarStore(ws.spark, ws.path("star"))
     version = publish_star(L.build_star(cleaned, ws), store)

@@ -124,15 +124,15 @@ def deduplicate(feed: DataFrame) -> DataFrame:
     return dedup_first(feed, nullify_missing(F.col("annonce_id")), "_row_id")
 
 
-def impute(deduped: DataFrame) -> DataFrame:
+def impute(deduped: DataFrame, ws: Workspace) -> DataFrame:
     """Date, district, type, transaction, counts and year filled, in that order, on deduplicated rows."""
     df = deduped.withColumn("date_publication", parse_date(F.col("date_publication")))
     df = fill_with_latest(df, "date_publication")
     df = fill_group_mode(df, "ville", "quartier")
     df = df.withColumn("type_bien", type_from_title(F.col("type_bien"), F.col("titre")))
     df = df.withColumn("transaction", transaction_from_price(F.col("transaction"), F.col("prix")))
-    df = fill_group_median(df, "type_bien", list(R.TYPE_MEDIAN_COLUMNS))
-    return fill_median_cascade(df, "ville", "annee_construction")
+    df = fill_group_median(df, "type_bien", list(R.TYPE_MEDIAN_COLUMNS), ws)
+    return fill_median_cascade(df, "ville", "annee_construction", ws)
 
 
 def remove_outliers(imputed: DataFrame, ws: Workspace | None = None) -> DataFrame:
@@ -174,7 +174,7 @@ def clean_listings(raw: DataFrame, ws: Workspace) -> DataFrame:
     and the final projection read them instead of computing them again.
     """
     deduped = ws.materialize(prepare_feed(deduplicate(raw)), "deduplicated")
-    return finish(remove_outliers(ws.materialize(impute(deduped), "imputed"), ws))
+    return finish(remove_outliers(ws.materialize(impute(deduped, ws), "imputed"), ws))
 
 
 # --- star schema ------------------------------------------------------------------------------

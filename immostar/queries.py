@@ -24,6 +24,7 @@ from immostar.operators.fill import fill_group_median, fill_group_mode, fill_med
 from immostar.operators.ordering import dense_positions, ordered_fill
 from immostar.operators.outliers import fences, inside, iqr_filter, iqr_flags
 from immostar.plans import listings as L
+from immostar.plans import market, prices
 from immostar.plans import rules as R
 from immostar.plans import warehouse as W
 from immostar.plans.jobs import (
@@ -34,6 +35,7 @@ from immostar.plans.jobs import (
     publish_star,
     star_counts,
 )
+from immostar.plans.repair import repair
 from immostar.sources.csv import read_csv, write_csv
 from immostar.sources.tables import StarStore, overwrite_table, scan_table
 from immostar.workspace import Workspace
@@ -217,13 +219,15 @@ def fill_by_threshold_job(spark, sf_dir):
 def fill_group_median_job(spark, sf_dir):
     """Missing bedrooms, bathrooms and floor filled with the median of the same raw property type."""
     df = prepared_feed(spark, sf_dir).select("_row_id", "type_bien", *R.TYPE_MEDIAN_COLUMNS)
-    return fill_group_median(df, "type_bien", list(R.TYPE_MEDIAN_COLUMNS)).select("_row_id", *R.TYPE_MEDIAN_COLUMNS)
+    ws = workspace(spark, "fill_group_median")
+    return fill_group_median(df, "type_bien", list(R.TYPE_MEDIAN_COLUMNS), ws).select("_row_id", *R.TYPE_MEDIAN_COLUMNS)
 
 
 def fill_median_cascade_job(spark, sf_dir):
     """Missing years filled with the city median, then with the overall median of the filled column."""
     df = prepared_feed(spark, sf_dir).select("_row_id", "ville", "annee_construction")
-    return fill_median_cascade(df, "ville", "annee_construction").select("_row_id", "annee_construction")
+    ws = workspace(spark, "fill_median_cascade")
+    return fill_median_cascade(df, "ville", "annee_construction", ws).select("_row_id", "annee_construction")
 
 
 # --- feed: outliers -----------------------------------------------------------------------------
@@ -403,6 +407,12 @@ def price_per_m2_quick_job(spark, sf_dir):
 # --- star load ----------------------------------------------------------------------------------
 
 
+def estimate_prices_job(spark, sf_dir):
+    """Each cleaned listing's price beside the price that comparable listings suggest."""
+    ws = workspace(spark, "estimate_prices")
+    return market.estimate_prices(cleaned_feed(spark, sf_dir, ws), ws)
+
+
 def star_rejects_job(spark, sf_dir):
     """Cleaned listings the star refuses, with the required values they lack; written as a table."""
     ws = workspace(spark, "star_rejects")
@@ -619,6 +629,27 @@ def validate_warehouse_facts_job(spark, sf_dir):
     return overwrite_table(accepted, ws.path("accepted"))
 
 
+def repair_warehouse_job(spark, sf_dir):
+    """The facts of the earlier load after repair; dimensions, facts and refused facts are published together."""
+    ws = workspace(spark, "repair_warehouse")
+    tables, refused = repair(read_warehouse(spark, sf_dir), ws)
+    store = StarStore(spark, ws.path("star"))
+    return store.read("fait_annonce", store.publish({**tables, "rejects": refused}))
+
+
+def update_warehouse_prices_job(spark, sf_dir):
+    """The fact table with the current price of every listing that the feed re-posts."""
+    ws = workspace(spark, "update_warehouse_prices")
+    updated = prices.update_prices(read_warehouse(spark, sf_dir), prices.current_prices(read_feed(spark, sf_dir), ws))
+    return overwrite_table(updated, ws.path("fait_annonce"))
+
+
+def listing_price_history_job(spark, sf_dir):
+    """Every price that a listing has had, with its period of validity."""
+    ws = workspace(spark, "listing_price_history")
+    return overwrite_table(prices.listing_price_history(read_feed(spark, sf_dir), ws), ws.path("price_history"))
+
+
 def table_scan_job(spark, sf_dir):
     """Chosen columns of the property dimension, as stored."""
     return scan_table(spark, table_path(sf_dir, DW_TABLES["dim_bien"]), ["bien_id", "type_bien", "surface", "nb_chambres"])

@@ -51,6 +51,7 @@ class StarStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._published: list[str] = []
 
     def _commits(self) -> str:
         return f"{self.root}/_commits"
@@ -76,8 +77,31 @@ class StarStore:
             tables[name].write.mode("errorifexists").parquet(self.table_path(version, name))
         record = self.spark.createDataFrame([(version, time.time())], "version string, committed_at double")
         record.coalesce(1).write.mode("append").parquet(self._commits())
+        self._published.append(version)
         return version
 
+    def _stored(self, path: str):
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder
+
+    def holds(self, version: str, name: str) -> bool:
+        """Whether the table ``name`` of ``version`` is still stored."""
+        fs, folder = self._stored(self.table_path(version, name))
+        return fs.exists(folder)
+
+    def drop_superseded(self) -> list[str]:
+        """Delete the versions that this object published before the current one; returns them.
+
+        Versions published by anyone else stay, since their readers are unknown here.
+        """
+        current = self.current_version()
+        old = [v for v in self._published if v != current]
+        for version in old:
+            fs, folder = self._stored(f"{self.root}/v/{version}")
+            fs.delete(folder, True)
+        self._published = [v for v in self._published if v == current]
+        return old
+
     def read(self, name: str, version: str | None = None) -> DataFrame:
         version = version or self.current_version()
         if version is None:

@@ -61,3 +61,8 @@ class Workspace:
         folder = self.spark._jvm.org.apache.hadoop.fs.Path(target)
         folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
         return self.spark.read.parquet(target)
+
+    def drop_scratch(self) -> None:
+        """Delete the intermediate tables that this object wrote, once nothing reads them any more."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.path("_scratch", self._run))
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)

@@ -12,6 +12,7 @@ import pytest
 
 from immostar import queries as Q
 from immostar.plans import listings_sql as LS
+from immostar.plans import upkeep_sql as US
 from immostar.plans import warehouse_sql as WS
 from tests.oracle import assert_same, duck
 
@@ -97,6 +98,9 @@ CASES = [
     (Q.property_type_mix_job, WS.PROPERTY_TYPE_MIX_SQL),
     (Q.listing_trend_job, WS.LISTING_TREND_SQL),
     (Q.star_flat_view_job, WS.STAR_FLAT_VIEW_SQL),
+    (Q.repair_warehouse_job, US.REPAIR_WAREHOUSE_SQL),
+    (Q.update_warehouse_prices_job, US.UPDATE_WAREHOUSE_PRICES_SQL),
+    (Q.listing_price_history_job, US.LISTING_PRICE_HISTORY_SQL),
 ]
 
 DATASETS = ["odd", "sf0.001"]
