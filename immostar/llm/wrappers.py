@@ -15,16 +15,20 @@ import html
 import json
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: What stands between an element's name and the end of its tag. Nothing is tried twice, so broken quotes cost no more than whole ones.
+WITHIN_TAG = r"""(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+"""
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    rf"|<svg\b{WITHIN_TAG}(?<=/)>"
+    rf"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select)\b{WITHIN_TAG}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<attributes>{WITHIN_TAG})>"
     r"|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
@@ -42,6 +46,12 @@ ASIDE_WORDS = set(
     "ad ads adv advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer form login menu modal nav "
     "navbar navigation newsletter notice notices popup promo promotion related reply replies responses share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+#: First parts of class names that tell what a page has elsewhere, such as "has-sidebar".
+STATES = set("has is no not with without".split())
+#: Elements around the whole page, whose classes say nothing about their text.
+WHOLE_PAGE = {"html", "body"}
+#: Open elements that are told apart; what lies deeper counts as one element.
+DEEPEST = 60
 #: Elements and roles that hold the article.
 MAIN = {"article", "main"}
 #: Elements that end when a sibling of the same kind, or for a paragraph any block, begins.
@@ -51,8 +61,17 @@ PAGES_TOGETHER = 2000
 
 
 def _symbol(name: str, attributes: str) -> tuple[str, bool]:
-    """An element's name in the wrapper, with its marks, and whether it stands aside from the main text."""
-    marks = {w for found in ATTRIBUTE.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower()) if w} if "=" in attributes else set()
+    """An element's name in the wrapper, with its marks, and whether it stands aside from the main text.
+
+    An article element stands aside only if a whole class name says so: "comments-open" is no comment.
+    """
+    marks: set[str] = set()
+    if "=" in attributes and name not in WHOLE_PAGE:
+        for found in ATTRIBUTE.findall(attributes):
+            for label in "".join(found).lower().split():
+                parts = [label] if name in MAIN else re.split(r"[^a-z]+", label)
+                if parts[0] not in STATES:
+                    marks.update(parts)
     marks &= ASIDE_WORDS | MAIN
     return ".".join([name, *sorted(marks)]), name in ASIDE_TAGS or bool(marks & ASIDE_WORDS)
 
@@ -63,15 +82,26 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
     The names of elements that stand aside begin with "-".
     """
     path: list[str] = []
+    names: list[str] = []
+    opened: Counter[str] = Counter()
     text: list[str] = []
     at = shared = 0
 
+    def leave(place: int) -> None:
+        """Close the open elements from ``place`` on."""
+        nonlocal shared
+        opened.subtract(names[place:])
+        del path[place:], names[place:]
+        shared = min(shared, place)
+
     def flush() -> Iterator[tuple[tuple[str, ...], int, str]]:
         nonlocal shared
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if line:
-            yield tuple(path), shared, line
+            deep = path[DEEPEST - 1:]
+            last = next((s for s in deep if s.startswith("-")), next((s for s in deep if _in_article((s,))), deep[0])) if deep else None
+            yield (*path[:DEEPEST - 1], *([last] if deep else [])), min(shared, DEEPEST - 1), line
             shared = len(path)
 
     for token in TOKEN.finditer(page):
@@ -81,11 +111,9 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
         if not name:
             continue
         if token["close"]:
-            open_ = [s.lstrip("-").split(".")[0] for s in path]
-            if name in open_:
+            if opened[name]:
                 yield from flush()
-                del path[len(open_) - 1 - open_[::-1].index(name):]
-                shared = min(shared, len(path))
+                leave(next(i for i in range(len(names) - 1, -1, -1) if names[i] == name))
             continue
         if name in VOID:
             text.append(" " if name == "br" else "")
@@ -95,10 +123,11 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
         symbol, aside = _symbol(name, token["attributes"])
         if name in BLOCKS or aside:
             yield from flush()
-            while path and name in ENDED_BY.get(path[-1].lstrip("-").split(".")[0], ()):
-                path.pop()
-            shared = min(shared, len(path))
+            while names and name in ENDED_BY.get(names[-1], ()):
+                leave(len(names) - 1)
             path.append("-" * aside + symbol)
+            names.append(name)
+            opened[name] += 1
     text.append(page[at:])
     yield from flush()
 

@@ -52,3 +52,25 @@ def test_text_of_a_single_page_is_not_the_templates():
 def test_copies_of_a_page_count_once(spark):
     pages = [(f"http://a.example/{i}", PAGE.format(n=i // 40, body="<p>Copy")) for i in range(80)]
     assert W.page_wrappers(spark.createDataFrame(pages, "url string, html string")).count() == 2
+
+
+def text_of(page):
+    return W.main_text(page, set(W.main_slots(W.page_wrapper(page))))
+
+
+def test_class_names_of_pages_and_articles_that_only_sound_aside():
+    inside = "<p>Text</p><div class='comments'><article class='comment'><p>First!</p></article></div>"
+    for page in (
+        f"<body class='has-sidebar ad-free'><article>{inside}</article></body>",
+        f"<article class='post comments-open'>{inside}</article>",
+        f"<div class='with-sidebar'><main>{inside}</main></div>",
+        f"<body><svg class='i'/><article>{inside}</article><svg><text>x</text></svg></body>",
+    ):
+        assert text_of(page) == "Text", page
+
+
+def test_deep_and_broken_pages_take_time_in_proportion():
+    for deep in (1200, 20_000):
+        assert text_of("<div>" * deep + "<article><p>Deep</p></article>" + "</div>" * deep) == "Deep"
+        assert text_of("<article><p>Top</p>" + "<div>" * deep + "<nav>Menu</nav></article>") == "Top"
+    assert "end" in text_of("<article>" + "<a href='x>" * 8000 + "</a><p>'> end" + '<i "' * 8000)
