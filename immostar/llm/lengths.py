@@ -7,8 +7,6 @@ histogram from one end, so it costs nothing more per question.
 
 from __future__ import annotations
 
-import base64
-import functools
 import os
 from collections.abc import Iterable, Iterator
 
@@ -16,30 +14,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: How the vocabulary's encoder splits text before it merges bytes.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from immostar.llm import bpe
+from immostar.llm.storage import saved
+
 #: Lengths are summed within blocks of this many, then over the blocks.
 BLOCK = 1024
 
 
-@functools.cache
-def _encoding(ranks_path: str):
-    import tiktoken
-
-    with open(ranks_path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
-def length_histogram(docs: DataFrame, ranks_path: str, *, text: str = "text") -> DataFrame:
+def length_histogram(docs: DataFrame, vocabulary: str, *, text: str = "text") -> DataFrame:
     """Number of documents (``n_docs``) for each encoded length (``n_tokens``).
 
-    Null and empty texts have length 0. An empty table gives an empty histogram.
+    ``vocabulary`` is the path of a byte-level vocabulary file. Null and empty
+    texts have length 0. An empty table gives an empty histogram.
     """
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks_path).encode_ordinary
+        encode = bpe.codec(vocabulary).encode
         for batch in batches:
-            yield pa.record_batch([pa.array([len(encode(t)) if t else 0 for t in batch.column(0).to_pylist()], pa.int64())], ["n_tokens"])
+            yield pa.record_batch([pa.array([len(encode(t)) // 4 if t else 0 for t in batch.column(0).to_pylist()], pa.int64())], ["n_tokens"])
 
     return (
         docs.select(F.col(text).alias("text"))
@@ -95,4 +86,5 @@ def truncated_totals(histogram: DataFrame, limits: Iterable[int]) -> DataFrame:
 def token_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Exact token statistics of the whole corpus for every context limit that occurs as a length."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return context_limits(length_histogram(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    histogram = length_histogram(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return context_limits(saved(histogram, "token-lengths"))

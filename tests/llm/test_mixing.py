@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from immostar.llm import lengths, mixing
+from immostar.llm import bpe, lengths, mixing
 
 
 def shared_by_steps(sizes: dict, weights=(5, 2, 1), share=1.5, most=2.0) -> dict:
@@ -45,12 +45,12 @@ def test_taken_words_come_near_the_targets(spark):
 
 
 def test_context_limits_against_plain_sums(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    texts = [None, "", "a", "the cat", "the cat", "word " * 1500, "x y z " * 700, "é" * 50]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = [None, "", "a", "the cat", "the cat", "word " * 1500, "x y z " * 700, "é" * 50, " " * 1_000_000 + "x", "a <|endoftext|>"]
     docs = spark.createDataFrame([(t, 1) for t in texts], "text string, n_tokens int")
     histogram = lengths.length_histogram(docs, path)
-    encode = lengths._encoding(path).encode_ordinary
-    sizes = [len(encode(t or "")) for t in texts]
+    encode = bpe.codec(path).encode
+    sizes = [len(encode(t or "")) // 4 for t in texts]
     rows = lengths.context_limits(histogram).collect()
     assert {r.context_limit for r in rows} == set(sizes)
     for r in rows:
