@@ -81,13 +81,13 @@ def near_duplicates(vectors: DataFrame, *, least: float = 0.93, vec_id: str = "v
     Returns (``vec_id``, ``n_links``, ``component_id``, ``kept``). Exact copies are
     compared once and counted as often as they occur. Rows without a label and
     vectors that are null, zero, hold null or non-finite components, or have
-    another length than the smallest usable vector id's, have no links and are
-    kept. Recall depends on the codes: two vectors at cosine 0.99 meet almost
+    another than the most common length (ties: the smallest), have no links and
+    are kept. Recall depends on the codes: two vectors at cosine 0.99 meet almost
     surely, at 0.93 in about 97 of 100 cases.
     """
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(vector).alias("vector"), F.col(label).alias("label"))
     usable_rows = rows.where(usable("vector") & F.col("label").isNotNull())
-    length = usable_rows.agg(F.min_by(F.size("vector"), "vec_id")).first()[0]
+    length = usable_rows.agg(F.mode(F.size("vector"), True)).first()[0]
     alone = (F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     if length is None:
         return rows.select("vec_id", *alone, F.lit(True).alias("kept"))

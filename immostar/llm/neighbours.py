@@ -88,15 +88,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, *, k: int = 20, seed: int =
     Returns (``query_id``, ``rank`` from 1, ``vec_id``, ``score``), ties in order of
     ``vec_id``; a query's own id is no candidate. Blocks of the index and blocks of
     queries meet once each. Rows without an id and vectors that are null, zero,
-    hold null or non-finite components, or differ in length from the row with the
-    smallest id, take no part.
+    hold null or non-finite components, or have another than the most common
+    length (ties: the smallest), take no part.
     """
     def taken(df: DataFrame) -> DataFrame:
         return df.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("vector")).where(F.col("vec_id").isNotNull() & usable("vector"))
 
     index, asked = taken(vectors), taken(queries)
     squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    longest, rows, length = index.agg(F.max(squared), F.count("*"), F.min_by(F.size("vector"), "vec_id")).first()
+    longest, rows, length = index.agg(F.max(squared), F.count("*"), F.mode(F.size("vector"), True)).first()
     schema = "query_id long, vec_id long, score double"
     if not rows:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")

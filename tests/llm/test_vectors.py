@@ -18,7 +18,7 @@ def clustered(n: int, seed: int) -> np.ndarray:
 def odd_rows(size: int = 64) -> list[tuple]:
     nan, inf = float("nan"), float("inf")
     bad = [None, [], [0.0] * size, [nan] * size, [inf] + [1.0] * (size - 1), [None] + [1.0] * (size - 1)]
-    return [(10_000 + 20 * i, v, 1, 0) for i, v in enumerate(bad)]
+    return [(10_000 + 20 * i, v, 1, 0) for i, v in enumerate(bad)] + [(-20, [1.0, 2.0, 3.0], 1, 0)]
 
 
 def test_recall_and_order_against_brute_force(spark, monkeypatch):
