@@ -22,7 +22,7 @@ from immostar.llm.training import Adam, fold, sampled
 
 #: Bytes in a window, numbers that stand for a byte, widths of the filters and filters of each width.
 WINDOW, EMBEDDING, WIDTHS, FILTERS = 256, 8, (2, 3, 4), 16
-#: Labelled documents that the network is fitted on, and the characters of each that are used for it.
+#: Labelled documents that the network is fitted on, and the length of the passage that each gives, in characters.
 TRAIN_DOCS, TRAIN_CHARACTERS = 4000, 2000
 UNKNOWN = "und"
 #: Windows that are scored together.

@@ -38,7 +38,7 @@ def even_share(counts: list[int], rows: int) -> int:
 
 
 def sampled(docs: DataFrame, label: str, rows: int, characters: int) -> pd.DataFrame:
-    """About ``rows`` documents with ``text`` cut after ``characters``: what a model is fitted on.
+    """About ``rows`` documents with a passage of ``characters`` from anywhere in their ``text``: what a model is fitted on.
 
     Each value of ``label`` gives the same number, or all it has if these are fewer, so none is missing.
     """
@@ -46,10 +46,12 @@ def sampled(docs: DataFrame, label: str, rows: int, characters: int) -> pd.DataF
     each, span = even_share(counts["_n"].to_pylist(), rows), 1 << 30
     counts = docs.sparkSession.createDataFrame(counts.to_pylist(), f"{label} string, _n long")
     # Twice as many as needed and some more pass the hash, so that only few rows have to be ranked and hardly ever too few.
+    spare = F.greatest(F.length("text") - characters, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("text", "doc_id"), spare) + 1).cast("int")
     drawn = (
         docs.withColumn("_key", F.pmod(F.xxhash64("doc_id", "text"), F.lit(span))).join(F.broadcast(counts), label)
         .where(F.col("_key") < F.lit(span * (2.0 * each + 30)) / F.col("_n"))
-        .withColumn("text", F.substring("text", 1, characters))
+        .withColumn("text", F.substring("text", start, F.lit(characters)))
         .withColumn("_rank", F.row_number().over(Window.partitionBy(label).orderBy("_key", "doc_id", "text")))
     )
     return drawn.where(F.col("_rank") <= each).select(docs.columns).toArrow().to_pandas().sort_values(["doc_id", "text"], ignore_index=True)
