@@ -34,7 +34,7 @@ SPACE = "\t-\r \x85\xa0" + chr(0x1680) + chr(0x2000) + "-" + chr(0x200A) + "".jo
 #: The same split for texts whose only numbers are decimal digits; the standard library finds it faster.
 PLAIN_WORD = re.compile(rf" ?[^\W\d_]+|'s|'t|'re|'ve|'m|'ll|'d| ?\d+| ?(?:[^{SPACE}\w]|_)+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Encoded words kept in memory by a worker, and the longest that is kept.
-CACHED, CACHED_CHARS = 600_000, 64
+CACHED, CACHED_CHARS = 150_000, 64
 NEVER = math.inf
 
 

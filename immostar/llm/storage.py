@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from immostar.workspace import shared_root
 
 #: Settings during a write. Shuffle files go as soon as it is finished instead of when the driver collects garbage,
-#: and Python gets rows in batches of at most 8 MB, which bounds its memory however long the texts are.
+#: and Python gets rows in batches of at most 2 MB, which bounds its memory however long the texts are.
 WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
 }
+#: Bytes that a writing task gathers before it writes them; texts gathered beside Python workers must fit in memory.
+ROW_GROUP = 16 << 20
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -29,7 +31,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     for name, value in WRITE_SETTINGS.items():
         spark.conf.set(name, value)
     try:
-        df.write.parquet(path)
+        df.write.option("parquet.block.size", ROW_GROUP).parquet(path)
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
