@@ -143,11 +143,6 @@ class Codec:
             end -= length
         return array.array("i", ids[::-1]).tobytes()
 
-    def forget_words(self) -> None:
-        """Free what encoded texts left behind. Workers outlive their tasks, and others may need the memory."""
-        self.words.clear()
-        self.stable_pairs.clear()
-
     def _plain(self, text: str) -> bytes:
         find = PLAIN_WORD if text.isascii() or other_numbers().isdisjoint(set(text)) else WORD
         return b"".join(map(self.words.__getitem__, find.findall(text)))
@@ -184,7 +179,6 @@ def encode(docs: DataFrame, vocabulary: str, *, doc_id: str = "doc_id", text: st
                 offsets = np.cumsum([0, *map(len, ids)]) // 4
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
                 yield pa.record_batch([rows.column(0), lists], ["doc_id", "ids"])
-        codec(vocabulary).forget_words()
 
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return docs.mapInArrow(run, "doc_id long, ids array<int>")
