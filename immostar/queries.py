@@ -24,7 +24,7 @@ from immostar.operators.fill import fill_group_median, fill_group_mode, fill_med
 from immostar.operators.ordering import dense_positions, ordered_fill
 from immostar.operators.outliers import fences, inside, iqr_filter, iqr_flags
 from immostar.plans import listings as L
-from immostar.plans import market, prices
+from immostar.plans import drift, market, posts, prices
 from immostar.plans import rules as R
 from immostar.plans import warehouse as W
 from immostar.plans.jobs import (
@@ -35,6 +35,8 @@ from immostar.plans.jobs import (
     publish_star,
     star_counts,
 )
+from immostar.plans.price_index import price_index
+from immostar.plans.reconcile import reconcile
 from immostar.plans.repair import repair
 from immostar.sources.csv import read_csv, write_csv
 from immostar.sources.tables import StarStore, overwrite_table, scan_table
@@ -650,6 +652,22 @@ def listing_price_history_job(spark, sf_dir):
     return overwrite_table(prices.listing_price_history(read_feed(spark, sf_dir), ws), ws.path("price_history"))
 
 
+def reconcile_warehouse_job(spark, sf_dir):
+    """Every listing of the earlier load or of today's feed, with what the stored warehouse gets wrong."""
+    ws = workspace(spark, "reconcile_warehouse")
+    return overwrite_table(reconcile(read_warehouse(spark, sf_dir), cleaned_feed(spark, sf_dir, ws)), ws.path("reconciliation"))
+
+
+def consolidate_listings_job(spark, sf_dir):
+    """One record per listing with the latest known value of each attribute from all its posts."""
+    return posts.consolidate_listings(read_feed(spark, sf_dir))
+
+
+def delivery_drift_job(spark, sf_dir):
+    """Each month's delivery against the one before, column by column."""
+    return drift.delivery_drift(read_feed(spark, sf_dir), workspace(spark, "delivery_drift"))
+
+
 def table_scan_job(spark, sf_dir):
     """Chosen columns of the property dimension, as stored."""
     return scan_table(spark, table_path(sf_dir, DW_TABLES["dim_bien"]), ["bien_id", "type_bien", "surface", "nb_chambres"])
@@ -708,6 +726,11 @@ def price_per_m2_by_city_job(spark, sf_dir):
     return W.price_per_m2_by_city(read_warehouse(spark, sf_dir))
 
 
+def price_index_job(spark, sf_dir):
+    """Monthly price index per transaction type, free of changes in the mix of listings."""
+    return price_index(W.star_flat_view(read_warehouse(spark, sf_dir)))
+
+
 def property_type_mix_job(spark, sf_dir):
     """Count and share per property type."""
     return W.property_type_mix(read_warehouse(spark, sf_dir))

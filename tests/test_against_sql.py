@@ -101,6 +101,9 @@ CASES = [
     (Q.repair_warehouse_job, US.REPAIR_WAREHOUSE_SQL),
     (Q.update_warehouse_prices_job, US.UPDATE_WAREHOUSE_PRICES_SQL),
     (Q.listing_price_history_job, US.LISTING_PRICE_HISTORY_SQL),
+    (Q.reconcile_warehouse_job, US.RECONCILE_WAREHOUSE_SQL),
+    (Q.consolidate_listings_job, US.CONSOLIDATE_LISTINGS_SQL),
+    (Q.delivery_drift_job, US.DELIVERY_DRIFT_SQL),
 ]
 
 DATASETS = ["odd", "sf0.001"]

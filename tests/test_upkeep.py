@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from immostar.operators.fill import group_medians
 from immostar.operators.history import value_versions
 from immostar.plans import market, prices
-from immostar.plans.listings import quality_checks
+from immostar.plans import rules as R
+from immostar.plans.listings import build_star, clean_listings, quality_checks
+from immostar.plans.posts import consolidate_listings
+from immostar.plans.reconcile import reconcile
 from immostar.plans.repair import repair
 from immostar.plans.warehouse import Warehouse
 from immostar.sources.deliveries import DeliveryStore
@@ -200,3 +203,40 @@ def test_estimate_ignores_the_listings_own_price(spark, ws):
     assert errors[200] < 0.25
     alone = market.estimate_prices(cleaned.limit(1), ws).collect()
     assert [r["estimate"] for r in alone] == [1.0]
+
+
+def test_reconciling_a_fresh_star_finds_no_difference(spark, ws, sf_small):
+    cleaned = ws.materialize(clean_listings(spark.read.parquet(os.path.join(sf_small, "annonces_raw.parquet")), ws), "cleaned")
+    star = build_star(cleaned, ws)
+    fact = ws.materialize(star.fait_annonce, "fact")
+    wh = Warehouse(fact, star.dim_date, star.dim_localisation, star.dim_bien, star.dim_transaction, star.dim_prix)
+    assert {tuple(r) for r in reconcile(wh, cleaned).select("status", F.size("differences")).distinct().collect()} == {("equal", 0)}
+
+    # One fact lost, one dearer, one stored twice and one that the feed never had.
+    ids = [r[0] for r in fact.select("annonce_id").orderBy("annonce_id").limit(3).collect()]
+    lost, dearer, twice = ids
+    changed = fact.where(F.col("annonce_id") != lost).withColumn("prix", F.when(F.col("annonce_id") == dearer, F.col("prix") + 1).otherwise(F.col("prix")))
+    one = fact.where(F.col("annonce_id") == twice)
+    wh.fact = changed.unionByName(one).unionByName(one.withColumn("annonce_id", F.lit("made up")))
+    found = {r["annonce_id"]: (r["status"], r["facts"], r["differences"]) for r in reconcile(wh, cleaned).where("status != 'equal'").collect()}
+    assert found == {
+        lost: ("missing", 0, []), dearer: ("different", 1, ["prix"]), twice: ("ambiguous", 2, []), "made up": ("surplus", 1, []),
+    }
+
+
+def test_posts_of_a_listing_complete_each_other(spark):
+    def post(row_id, day, **values):
+        return (row_id, "a", *[values.get(c) for c in R.LISTING_COLUMNS[1:]], dt.datetime(2024, 1, day, tzinfo=dt.timezone.utc))
+
+    schema = "_row_id long, " + ", ".join(f"`{c}` string" for c in R.LISTING_COLUMNS) + ", recu_le timestamp"
+    feed = spark.createDataFrame(
+        [
+            post(1, 5, ville="Fès", prix="100"), post(2, 6, ville="N/A", prix="call us", quartier="Atlas"),
+            post(3, 6, ville="Rabat"), post(4, 6, ville="Salé"), post(5, 6, ville="Rabat"), post(6, 2, ville="Agadir", etage="3"),
+        ],
+        schema,
+    )
+    row = consolidate_listings(feed).first()
+    # Of the posts of the 6th, the last one names Rabat; it repeats an earlier one and counts once.
+    assert (row["ville"], row["prix"], row["quartier"], row["etage"], row["titre"]) == ("Rabat", "100", "Atlas", "3", None)
+    assert (row["posts"], row["recovered"]) == (5, 2)
