@@ -7,11 +7,13 @@ the replay overwrites exactly what the failed attempt may have left, and
 nothing is lost or written twice. A batch compares itself only with the
 batches before it, never with its own earlier attempt.
 
-Rows of one listing id inside a batch are reduced to the one with the smallest
-``_row_id``; across batches the first batch that brought the id wins, however
-late a later copy arrives. No watermark is set: the state that decides
-"seen before" is the staged table itself, so rows published long before they
-arrive are kept.
+Which listing ids were seen before is keyed streaming state: Spark keeps the
+first row of every id in its state store, and a batch touches only the state of
+its own ids. Its cost therefore follows the batch, not the staging table. Of the
+rows of one id in a batch, that with the smallest ``_row_id`` counts; across
+batches the first batch that brought the id wins, however late a copy arrives.
+No watermark is set, so no id is ever forgotten and rows published long before
+they arrive are kept.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from pyspark.sql.types import StructType
 
 from immostar.functions.dates import parse_date
 from immostar.functions.tokens import nullify_text_columns
-from immostar.operators.dedup import dedup_first
 from immostar.plans import listings as L
 from immostar.plans.jobs import incremental_load
 from immostar.workspace import Workspace
@@ -31,31 +32,37 @@ from immostar.workspace import Workspace
 BATCH = "batch_id"
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+#: Keeps state on the executors' disks with its changes in the checkpoint folder, so it need not fit in memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def first_rows(stream: DataFrame) -> DataFrame:
+    """The first row of every listing id that a batch touches, each with ``is_new``: whether this batch brought the id.
+
+    All missing ids are one id. A batch's time is fixed in the checkpoint before
+    the batch runs, so a replay tells new ids from old ones just as the failed
+    attempt did. The clock of the machine that runs the driver must not be set
+    back between batches.
+    """
+    rows = nullify_text_columns(stream).withColumn("_at", F.current_timestamp())
+    others = [c for c in stream.columns if c != "_row_id"]
+    first = F.min(F.struct("_at", "_row_id", *others)).alias("_first")
+    return rows.groupBy(F.col("annonce_id").alias("_key")).agg(first).select(
+        *[F.col("_first")[c].alias(c) for c in stream.columns], (F.col("_first._at") == F.current_timestamp()).alias("is_new")
+    )
 
 
-def stage_batch(batch: DataFrame, batch_id: int, staging_path: str, counts_path: str | None = None) -> None:
-    """Stage the rows of one micro-batch whose listing id no earlier batch staged.
+def stage_batch(firsts: DataFrame, batch_id: int, staging_path: str, counts_path: str | None = None) -> None:
+    """Stage the new rows among the ``first_rows`` of one micro-batch.
 
     Writes ``<staging>/batch_id=<id>`` and, with ``counts_path``, the number of
     newly staged rows per publication (year, month) under ``<counts>/batch_id=<id>``.
     """
-    spark = batch.sparkSession
-    firsts = dedup_first(nullify_text_columns(batch), F.col("annonce_id"), "_row_id")
-    staged = _read_if_present(spark, staging_path)
-    if staged is not None:
-        earlier = staged.where(F.col(BATCH) < batch_id).select(F.col("annonce_id").alias("_seen"))
-        firsts = firsts.join(earlier, firsts["annonce_id"].eqNullSafe(earlier["_seen"]), "left_anti")
     target = f"{staging_path}/{BATCH}={batch_id}"
-    firsts.write.mode("overwrite").parquet(target)
+    new = firsts.where("is_new").drop("is_new")
+    new.write.mode("overwrite").parquet(target)
     if counts_path is not None:
-        written = spark.read.parquet(target)
+        written = firsts.sparkSession.read.schema(new.schema).parquet(target)
         day = parse_date(F.col("date_publication"))
         counts = written.groupBy(F.year(day).cast("int").alias("annee"), F.month(day).cast("int").alias("mois")).agg(
             F.count(F.lit(1)).alias("listings")
@@ -78,14 +85,23 @@ def start_staging(
 
     With ``available_now`` the query processes what is there (in batches of at
     most ``max_files_per_trigger`` files) and stops; otherwise it keeps running.
+    The number of shuffle partitions at the first start is that of the state for good.
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path)
     writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: stage_batch(df, bid, staging_path, counts_path))
+        first_rows(stream).writeStream.outputMode("update")
+        .foreachBatch(lambda df, bid: stage_batch(df, bid, staging_path, counts_path))
         .option("checkpointLocation", checkpoint_path)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    # A query keeps the settings that it was started with.
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(setting, before)
 
 
 def staged_rows(spark: SparkSession, staging_path: str) -> DataFrame:
