@@ -92,7 +92,8 @@ class Codec:
             pair = vocab[left], vocab[right]
             self.merge.setdefault(pair, order)
             self.made.setdefault(vocab[left + right], (*pair, order))
-        self.stable_pairs: dict[tuple[int, int], bool] = {}
+        #: Whether two ids stay apart, by ``left << 32 | right``: one number takes half the memory of a pair.
+        self.stable_pairs: dict[int, bool] = {}
         self.words = _Cache(self.word)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
@@ -110,14 +111,14 @@ class Codec:
         start of ``right`` would merge before either is used up. Of equal merges
         the leftmost comes first.
         """
-        if (known := self.stable_pairs.get((left, right))) is None:
+        if (known := self.stable_pairs.get(left << 32 | right)) is None:
             known = not any(
                 (order := self.merge.get((a, b))) is not None and order < a_until and order <= b_until
                 for a, a_until in self._edge(left, 1) for b, b_until in self._edge(right, 0)
             )
             if len(self.stable_pairs) >= 4 * CACHED:
                 self.stable_pairs.clear()
-            self.stable_pairs[left, right] = known
+            self.stable_pairs[left << 32 | right] = known
         return known
 
     def word(self, word: str) -> bytes:
@@ -130,7 +131,7 @@ class Codec:
                 start = end + 1 - token[1]
                 if start:
                     before = last[start][0]
-                    fits = known.get((before, token[0]))
+                    fits = known.get(before << 32 | token[0])
                     if fits is None:
                         fits = stable(before, token[0])
                     if not fits:

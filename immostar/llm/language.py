@@ -136,9 +136,9 @@ def predictions(network: Network, text: Column) -> Column:
     Null texts and texts without a letter, and all texts if the network knows no
     language, get ``und`` with score 0.
     """
-    tables = network.tables()
-
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        # The tables are a thousand times the network's size: only the network travels.
+        tables = network.tables()
         for batch in texts:
             known = [any(map(str.isalpha, t or "")) for t in batch]
             rows, counts = windows([t.encode() if k and network.languages else b"" for t, k in zip(batch, known)])
