@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def dedup_first(df: DataFrame, key: Column, order: str = "_row_id") -> DataFrame:
+def dedup_first(df: DataFrame, key: Column | str, order: str = "_row_id") -> DataFrame:
     """Keep, per value of ``key``, the whole row with the smallest ``order``; null keys form one group.
 
     ``order`` must be unique and non-null. Columns keep their stored values and order.
+    A ``key`` that is given as a column's name is shuffled once, not again with the row.
     """
-    others = [c for c in df.columns if c != order]
+    name = key if isinstance(key, str) else None
+    others = [c for c in df.columns if c not in (order, name)]
     first = F.min(F.struct(F.col(order), *[F.col(c) for c in others])).alias("_first")
-    return df.groupBy(key.alias("_key")).agg(first).select(*[F.col(f"_first.{c}").alias(c) for c in df.columns])
+    firsts = df.groupBy((F.col(key) if name else key).alias("_key")).agg(first)
+    return firsts.select(*[F.col("_key" if c == name else f"_first.{c}").alias(c) for c in df.columns])
 
 
 def drop_exact_copies(df: DataFrame, order: str = "_row_id") -> DataFrame:

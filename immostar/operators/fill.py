@@ -34,9 +34,15 @@ def group_mode(df: DataFrame, key: str, value: str) -> DataFrame:
     return counts.groupBy(key).agg(best.alias("_best")).select(key, F.col("_best._v").alias(f"_mode_{value}"))
 
 
-def fill_group_mode(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Fill a null ``value`` with the mode of its ``key`` group; null keys and empty groups stay null."""
+def fill_group_mode(df: DataFrame, key: str, value: str, ws: Workspace | None = None) -> DataFrame:
+    """Fill a null ``value`` with the mode of its ``key`` group; null keys and empty groups stay null.
+
+    With ``ws`` the modes are written first. Spark then knows how few they are and
+    broadcasts them instead of shuffling all rows.
+    """
     modes = group_mode(df, key, value)
+    if ws is not None:
+        modes = ws.materialize(modes, f"{value}_modes")
     joined = df.join(modes, key, "left")
     return joined.select(
         *[F.coalesce(F.col(c), F.col(f"_mode_{value}")).alias(c) if c == value else F.col(c) for c in df.columns]

@@ -135,7 +135,7 @@ def listing_job(raw: DataFrame, ws: Workspace) -> ListingRun:
     failing step raises before the next one starts.
     """
     staging = overwrite_table(nullify_text_columns(raw), ws.path("staging_annonces"))
-    deduped = ws.materialize(L.prepare_feed(L.deduplicate(staging)), "deduplicated")
+    deduped = ws.materialize(L.first_listings(staging), "deduplicated")
     cleaned = overwrite_table(L.finish(L.remove_outliers(ws.materialize(L.impute(deduped, ws), "imputed"), ws)), ws.path("cleaned_annonces"))
     write_csv(cleaned, ws.path("cleaned_annonces_csv"))
     store = StarStore(ws.spark, ws.path("star"))

@@ -124,11 +124,16 @@ def deduplicate(feed: DataFrame) -> DataFrame:
     return dedup_first(feed, nullify_missing(F.col("annonce_id")), "_row_id")
 
 
+def first_listings(feed: DataFrame) -> DataFrame:
+    """The prepared first row of each listing id. Rows are prepared before they are shuffled: numbers take less room than text."""
+    return dedup_first(prepare_feed(feed), "annonce_id", "_row_id")
+
+
 def impute(deduped: DataFrame, ws: Workspace) -> DataFrame:
     """Date, district, type, transaction, counts and year filled, in that order, on deduplicated rows."""
     df = deduped.withColumn("date_publication", parse_date(F.col("date_publication")))
     df = fill_with_latest(df, "date_publication")
-    df = fill_group_mode(df, "ville", "quartier")
+    df = fill_group_mode(df, "ville", "quartier", ws)
     df = df.withColumn("type_bien", type_from_title(F.col("type_bien"), F.col("titre")))
     df = df.withColumn("transaction", transaction_from_price(F.col("transaction"), F.col("prix")))
     df = fill_group_median(df, "type_bien", list(R.TYPE_MEDIAN_COLUMNS), ws)
@@ -173,7 +178,7 @@ def clean_listings(raw: DataFrame, ws: Workspace) -> DataFrame:
     The deduplicated and the imputed rows are written once each: every statistic
     and the final projection read them instead of computing them again.
     """
-    deduped = ws.materialize(prepare_feed(deduplicate(raw)), "deduplicated")
+    deduped = ws.materialize(first_listings(raw), "deduplicated")
     return finish(remove_outliers(ws.materialize(impute(deduped, ws), "imputed"), ws))
 
 
@@ -218,6 +223,13 @@ def accepted_rows(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(cond)
 
 
+def loaded_columns(accepted: DataFrame) -> DataFrame:
+    """Only the columns that dimensions and fact are made of."""
+    return accepted.select(
+        "annonce_id", *R.DATE_ATTRS, *R.LOCATION_ATTRS, *R.PROPERTY_ATTRS, "transaction", "categorie_prix", "prix", "prix_par_m2"
+    )
+
+
 def build_dimensions(accepted: DataFrame, ws: Workspace, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
     """The five dimensions of the accepted rows, or those in ``names``, each numbered 1..n in attribute order."""
     specs = {

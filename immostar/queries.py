@@ -393,7 +393,7 @@ def price_per_m2_quick_job(spark, sf_dir):
     """Mean price per m² by standardised city and transaction, straight from the feed."""
     ws = workspace(spark, "price_per_m2_quick")
     needed = ["_row_id", "annonce_id", "ville", "transaction", *R.FENCE_COLUMNS]
-    deduped = ws.materialize(L.prepare_feed(L.deduplicate(read_feed(spark, sf_dir).select(*needed))), "deduplicated")
+    deduped = ws.materialize(L.first_listings(read_feed(spark, sf_dir).select(*needed)), "deduplicated")
     df = deduped.withColumn("transaction", L.transaction_from_price(F.col("transaction"), F.col("prix")))
     kept = iqr_filter(df, list(R.FENCE_COLUMNS), R.IQR_FACTOR, ws=ws)
     out = kept.select(
@@ -568,7 +568,8 @@ def incremental_load_job(spark, sf_dir):
     paths = {name: ws.path("warehouse", name) for name in existing}
     for name, df in existing.items():
         df.write.mode("overwrite").parquet(paths[name])
-    incremental_load(paths, accepted_feed(spark, sf_dir, ws), ws)
+    batch = L.loaded_columns(L.accepted_rows(L.clean_listings(read_feed(spark, sf_dir), ws)))
+    incremental_load(paths, ws.materialize(batch, "accepted"), ws)
     return spark.read.parquet(paths["fait_annonce"])
 
 

@@ -57,7 +57,7 @@ class Workspace:
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once as Parquet under the run's scratch area and return it read back."""
         target = self.scratch_path(name)
-        df.write.parquet(target)
+        df.write.option("compression", "zstd").parquet(target)
         folder = self.spark._jvm.org.apache.hadoop.fs.Path(target)
         folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
         return self.spark.read.parquet(target)

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from immostar import queries as Q
+from immostar.operators.fill import fill_group_mode
 from immostar.operators.ordering import dense_positions
 from immostar.plans import listings as L
 from immostar.workspace import Workspace
@@ -41,3 +42,22 @@ def test_fact_sized_numbering_has_no_unpartitioned_window_over_rows(spark, data_
 def test_small_lookups_are_broadcast(spark, data_root):
     plan = plan_of(Q.kpi_overview_job(spark, os.path.join(data_root, "sf0.001")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_rows_prepared_before_deduplication_stay_the_same(spark, sf_small):
+    feed = Q.read_feed(spark, sf_small)
+    expected = L.prepare_feed(L.deduplicate(feed))
+    found = L.first_listings(feed)
+    assert found.columns == expected.columns
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+    # The id is shuffled as the key only.
+    carried = found._jdf.queryExecution().optimizedPlan().toString().split("min(struct(")[1]
+    assert carried.startswith("_row_id") and "annonce_id" not in carried[:80]
+
+
+def test_group_modes_are_broadcast_whatever_the_size_of_the_feed(spark, sf_small):
+    feed = Q.read_feed(spark, sf_small)
+    # Estimates multiply in a join: to the planner these few rows look like a feed of terabytes.
+    large = feed.join(feed.select(F.col("_row_id").alias("_other")), F.col("_row_id") == F.col("_other")).drop("_other")
+    plan = plan_of(fill_group_mode(large, "ville", "quartier", Q.workspace(spark, "modes")))
+    assert "BroadcastHashJoin [ville" in plan
