@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 def overwrite_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` (rows and schema) and return it read back."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
