@@ -52,6 +52,14 @@ def first_rows(stream: DataFrame) -> DataFrame:
     )
 
 
+def arriving_rows(spark: SparkSession, source_path: str, schema: StructType, max_files_per_trigger: int | None) -> DataFrame:
+    """The rows of the Parquet files in ``source_path`` as a stream; without a limit, a batch takes all files that are there."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_path)
+
+
 def stage_batch(firsts: DataFrame, batch_id: int, staging_path: str, counts_path: str | None = None) -> None:
     """Stage the new rows among the ``first_rows`` of one micro-batch.
 
@@ -77,17 +85,18 @@ def start_staging(
     staging_path: str,
     checkpoint_path: str,
     counts_path: str | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = 1,
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
     """Stream Parquet files of feed rows from ``source_path`` into the staging table.
 
     With ``available_now`` the query processes what is there (in batches of at
-    most ``max_files_per_trigger`` files) and stops; otherwise it keeps running.
+    most ``max_files_per_trigger`` files, or all in one batch if that is None) and
+    stops; otherwise it keeps running.
     The number of shuffle partitions at the first start is that of the state for good.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path)
+    stream = arriving_rows(spark, source_path, schema, max_files_per_trigger)
     writer = (
         first_rows(stream).writeStream.outputMode("update")
         .foreachBatch(lambda df, bid: stage_batch(df, bid, staging_path, counts_path))
@@ -118,8 +127,8 @@ def month_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 def load_batch(batch: DataFrame, batch_id: int, warehouse_paths: dict[str, str], ws: Workspace) -> None:
     """Clean one micro-batch of feed rows and merge it into the warehouse (new members and facts only)."""
     run = ws.child(f"{BATCH}={batch_id}")
-    cleaned = run.materialize(L.clean_listings(batch, run), "cleaned")
-    incremental_load(warehouse_paths, L.accepted_rows(cleaned), run)
+    accepted = L.loaded_columns(L.accepted_rows(L.clean_listings(batch, run)))
+    incremental_load(warehouse_paths, run.materialize(accepted, "accepted"), run)
 
 
 def start_incremental_load(
@@ -129,7 +138,7 @@ def start_incremental_load(
     warehouse_paths: dict[str, str],
     checkpoint_path: str,
     ws: Workspace,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = 1,
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
@@ -137,7 +146,7 @@ def start_incremental_load(
 
     A replayed batch finds its members and facts already present and appends nothing.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_path)
+    stream = arriving_rows(spark, source_path, schema, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda df, bid: load_batch(df, bid, warehouse_paths, ws)).option(
         "checkpointLocation", checkpoint_path
     )
