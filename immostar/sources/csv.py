@@ -24,6 +24,8 @@ CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 _QUOTED = '"[^"]*+(?:""[^"]*+)*+'
 #: A line that begins outside of quotes and ends inside a quoted value. Quotes within an unquoted value are plain text.
 ENDS_QUOTED = rf'^(?:(?:{_QUOTED}"[^,]*+|[^",][^,]*+|),)*+{_QUOTED}\z'
+#: Bytes of text for each task that lines are dealt to. A split goes to one task whole, so some tasks get a few splits.
+TASK_BYTES = 64 << 20
 
 
 def read_text_csv(spark: SparkSession, path: str | Sequence[str], multiline: bool = True) -> DataFrame:
@@ -83,6 +85,12 @@ def _states_after(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     )
 
 
+def _text_tasks(spark: SparkSession, path: str | Sequence[str]) -> int:
+    """Tasks for the text at ``path``, by its size, so that a task's share does not grow with it. Only file lengths are read."""
+    size = spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0] or 0
+    return max(spark.sparkContext.defaultParallelism, size // TASK_BYTES)
+
+
 def read_records(spark: SparkSession, path: str | Sequence[str], ws: Workspace) -> DataFrame:
     """``_row_id`` and ``record`` of every record but the headers: its position, from 1, in file order (files in
     path order), and its text. Empty lines between records are left out.
@@ -96,7 +104,7 @@ def read_records(spark: SparkSession, path: str | Sequence[str], ws: Workspace)
         "value",
         (has_quotes & F.col("value").rlike(ENDS_QUOTED)).alias("_out"),
         (~has_quotes | F.concat(F.lit('"'), "value").rlike(ENDS_QUOTED)).alias("_in"),
-    )
+    ).repartition(_text_tasks(spark, path), *split)
     within = Window.partitionBy(*split).orderBy(*order)
     filled = ~F.col("value").isin("", "\r")
 

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from immostar import queries as Q
+from immostar.sources import csv
 from immostar.sources.csv import read_text_csv, scan_listing_csv
 
 # Made-up values: quoted line breaks, quotes and commas, and quotes inside unquoted text.
@@ -38,3 +39,13 @@ def test_a_single_file_is_read_in_splits(spark, split):
     assert [r["_row_id"] for r in found] == list(range(1, len(lines) + 1))
     assert [tuple(r)[1:] for r in found] == expected
     assert found[0].asDict().keys() == {"_row_id", "id", '"title"', "b", "c"}
+
+
+def test_lines_are_dealt_to_more_tasks_when_there_is_more_text(spark, monkeypatch):
+    path = written("a,b\n" + "".join(f"{i},text\n" for i in range(2000)))
+    ws, tasks = Q.workspace(spark, "csv_tasks"), []
+    write = ws.materialize
+    monkeypatch.setattr(ws, "materialize", lambda df, name: tasks.append(df.rdd.getNumPartitions()) or write(df, name))
+    monkeypatch.setattr(csv, "TASK_BYTES", os.path.getsize(path) // 50)
+    assert scan_listing_csv(spark, path, ws).count() == 2000
+    assert tasks == [50]
