@@ -31,9 +31,13 @@ from immostar.workspace import Workspace
 
 BATCH = "batch_id"
 
-
-#: Keeps state on the executors' disks with its changes in the checkpoint folder, so it need not fit in memory.
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Settings of the state store. It keeps state on the executors' disks, so it need not fit in memory. A batch saves only
+#: its changes in the checkpoint folder, and writes a key without looking it up again just to count all keys.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def first_rows(stream: DataFrame) -> DataFrame:
@@ -104,13 +108,17 @@ def start_staging(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     # A query keeps the settings that it was started with.
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, STATE_STORE)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def staged_rows(spark: SparkSession, staging_path: str) -> DataFrame:
