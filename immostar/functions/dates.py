@@ -17,13 +17,16 @@ def parse_date(c: Column, fmt: str = "yyyy-MM-dd", pattern: str = ISO_DATE_PATTE
     The text is stripped first. It must match ``pattern`` and be a real calendar
     date in ``fmt``: '2024-02-30' raises instead of rolling over or turning null.
     """
-    text = strip_unicode(nullify_missing(c))
+    given = nullify_missing(c)
+    text = strip_unicode(given)
     parsed = F.try_to_date(text, fmt)
-    return (
+    stripped = (
         F.when(text.isNull(), F.lit(None).cast("date"))
         .when(text.rlike(pattern) & parsed.isNotNull(), parsed)
         .otherwise(F.raise_error(F.concat(F.lit("unparsable date: "), text)).cast("date"))
     )
+    # Most dates have no white space around them and are read at the first attempt.
+    return F.coalesce(F.when(given.rlike(pattern), F.try_to_date(given, fmt)), stripped)
 
 
 def date_parts(c: Column) -> dict[str, Column]:

@@ -12,13 +12,15 @@ from immostar.functions.tokens import nullify_missing
 # alone, then an optional exponent. Anything else ('12d', '1 200 000', '850,000',
 # '-') is unreadable. A plain cast would accept some of those, hence the guard.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# What most numbers look like. Such text is always finite and needs no stripping.
+PLAIN_NUMBER_PATTERN = r"^[0-9]{1,15}(\.[0-9]{1,15})?\z"
 
 
 def coerce_numeric(c: Column) -> Column:
     """Text to double; missing tokens and unreadable text give null, never NaN or infinity."""
     text = strip_unicode(nullify_missing(c))
     value = text.try_cast("double")
-    return F.when(
+    return F.when(c.rlike(PLAIN_NUMBER_PATTERN), c.try_cast("double")).when(
         text.rlike(NUMBER_PATTERN) & (F.abs(value) != F.lit(float("inf"))), value
     ).otherwise(F.lit(None).cast("double"))
 

@@ -32,6 +32,8 @@ WHITESPACE: str = "".join(
 )
 _SPACE_CLASS = r"[\s\x{1C}-\x{1F}]"
 SPACE_RUN = rf"(?U){_SPACE_CLASS}+"
+# Words of Latin letters with one upper-case form each, and nothing but spaces between them.
+PLAIN_WORDS = r"^[A-Za-zÀ-ÖØ-Þà-öø-þ ]*\z"
 
 
 def strip_unicode(c: Column) -> Column:
@@ -44,7 +46,8 @@ def title_case(c: Column) -> Column:
 
     Unlike ``initcap``, which only starts words after a space, this gives
     'Ksar El-Kebir' for 'ksar el-kebir'. The text is cut into alternating runs
-    of letters and non-letters; each letter run is capitalised.
+    of letters and non-letters; each letter run is capitalised. Plain words
+    between spaces are left to ``initcap``, which is several times faster.
     """
     runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
     cased = F.transform(
@@ -53,7 +56,7 @@ def title_case(c: Column) -> Column:
             r.rlike(r"^\p{L}"), F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))
         ).otherwise(r),
     )
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))
+    return F.when(c.isNull(), F.lit(None).cast("string")).when(c.rlike(PLAIN_WORDS), F.initcap(c)).otherwise(F.array_join(cased, ""))
 
 
 def capitalize_first(c: Column) -> Column:

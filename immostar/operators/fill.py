@@ -84,8 +84,11 @@ def group_medians(df: DataFrame, key: str, values: Sequence[str], ws: Workspace)
 
 
 def fill_group_median(df: DataFrame, key: str, values: Sequence[str], ws: Workspace) -> DataFrame:
-    """Fill nulls of each column with the median of its ``key`` group; no fallback."""
-    medians = group_medians(df, key, values, ws)
+    """Fill nulls of each column with the median of its ``key`` group; no fallback.
+
+    The medians are written first, so later steps do not compute them again.
+    """
+    medians = ws.materialize(group_medians(df, key, values, ws), f"{key}_medians")
     joined = df.join(medians, key, "left")
     return joined.select(
         *[F.coalesce(F.col(c), F.col(f"_median_{c}")).alias(c) if c in values else F.col(c) for c in df.columns]

@@ -130,14 +130,17 @@ def first_listings(feed: DataFrame) -> DataFrame:
 
 
 def impute(deduped: DataFrame, ws: Workspace) -> DataFrame:
-    """Date, district, type, transaction, counts and year filled, in that order, on deduplicated rows."""
+    """District, type, transaction, counts, year and date filled, in that order, on deduplicated rows.
+
+    The latest date is attached last, so that no other statistic has to look for it again.
+    """
     df = deduped.withColumn("date_publication", parse_date(F.col("date_publication")))
-    df = fill_with_latest(df, "date_publication")
     df = fill_group_mode(df, "ville", "quartier", ws)
     df = df.withColumn("type_bien", type_from_title(F.col("type_bien"), F.col("titre")))
     df = df.withColumn("transaction", transaction_from_price(F.col("transaction"), F.col("prix")))
     df = fill_group_median(df, "type_bien", list(R.TYPE_MEDIAN_COLUMNS), ws)
-    return fill_median_cascade(df, "ville", "annee_construction", ws)
+    df = fill_median_cascade(df, "ville", "annee_construction", ws)
+    return fill_with_latest(df, "date_publication")
 
 
 def remove_outliers(imputed: DataFrame, ws: Workspace | None = None) -> DataFrame:
@@ -146,20 +149,21 @@ def remove_outliers(imputed: DataFrame, ws: Workspace | None = None) -> DataFram
 
 
 def finish(kept: DataFrame) -> DataFrame:
-    """Standardise labels, round counts and derive the features, in one projection."""
-    std_transaction = standardize_transaction(F.col("transaction"))
-    year = round_half_even_int(F.col("annee_construction"))
-    cols = {
+    """Standardise labels, then round counts and derive the features."""
+    kept = kept.withColumns({
         "ville": standardize_city(F.col("ville")),
         "type_bien": standardize_property_type(F.col("type_bien")),
-        "transaction": std_transaction,
+        "transaction": standardize_transaction(F.col("transaction")),
+    })
+    year = round_half_even_int(F.col("annee_construction"))
+    cols = {
         "nb_chambres": round_half_even_int(F.col("nb_chambres")),
         "nb_salles_bain": round_half_even_int(F.col("nb_salles_bain")),
         "etage": round_half_even_int(F.col("etage")),
         "annee_construction": year,
         "prix_par_m2": price_per_m2(F.col("prix"), F.col("surface")),
         "age_estime": listing_age(year),
-        "categorie_prix": listing_price_tier(F.col("prix"), std_transaction),
+        "categorie_prix": listing_price_tier(F.col("prix"), F.col("transaction")),
         "cat_surface": listing_area_band(F.col("surface")),
         **date_parts(F.col("date_publication")),
     }
@@ -223,9 +227,9 @@ def accepted_rows(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(cond)
 
 
-def loaded_columns(accepted: DataFrame) -> DataFrame:
-    """Only the columns that dimensions and fact are made of."""
-    return accepted.select(
+def loaded_columns(cleaned: DataFrame) -> DataFrame:
+    """Only the columns that dimensions and fact are made of, among them all that the star requires."""
+    return cleaned.select(
         "annonce_id", *R.DATE_ATTRS, *R.LOCATION_ATTRS, *R.PROPERTY_ATTRS, "transaction", "categorie_prix", "prix", "prix_par_m2"
     )
 

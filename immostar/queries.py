@@ -568,8 +568,8 @@ def incremental_load_job(spark, sf_dir):
     paths = {name: ws.path("warehouse", name) for name in existing}
     for name, df in existing.items():
         df.write.mode("overwrite").parquet(paths[name])
-    batch = L.loaded_columns(L.accepted_rows(L.clean_listings(read_feed(spark, sf_dir), ws)))
-    incremental_load(paths, ws.materialize(batch, "accepted"), ws)
+    cleaned = ws.materialize(L.loaded_columns(L.clean_listings(read_feed(spark, sf_dir), ws)), "cleaned")
+    incremental_load(paths, L.accepted_rows(cleaned), ws)
     return spark.read.parquet(paths["fait_annonce"])
 
 

@@ -135,8 +135,9 @@ def month_counts(spark: SparkSession, counts_path: str) -> DataFrame:
 def load_batch(batch: DataFrame, batch_id: int, warehouse_paths: dict[str, str], ws: Workspace) -> None:
     """Clean one micro-batch of feed rows and merge it into the warehouse (new members and facts only)."""
     run = ws.child(f"{BATCH}={batch_id}")
-    accepted = L.loaded_columns(L.accepted_rows(L.clean_listings(batch, run)))
-    incremental_load(warehouse_paths, run.materialize(accepted, "accepted"), run)
+    # Written before incomplete rows are refused: the refusal then reads the cleaned values instead of deriving them again.
+    cleaned = run.materialize(L.loaded_columns(L.clean_listings(batch, run)), "cleaned")
+    incremental_load(warehouse_paths, L.accepted_rows(cleaned), run)
 
 
 def start_incremental_load(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from immostar import queries as Q
 from immostar.functions.dates import parse_date
 from immostar.functions.numeric import coerce_numeric
+from immostar.functions.text import title_case
 from immostar.operators.ordering import dense_positions, ordered_fill
 from immostar.operators.outliers import quartiles
 from immostar.operators.profiling import describe_numeric
@@ -58,6 +59,19 @@ def test_labels(spark):
     assert list(r) == ["Ksar El-Kebir", "Local commercial", "Échange", "Villa"]
 
 
+def test_every_latin_letter_is_title_cased_alike(spark):
+    letters = [chr(c) for c in range(0x41, 0x100) if chr(c).isalpha() and chr(c) not in "ªµºßÿ"]
+    texts = [f"{a}{a}  {a}{tail}" for a in letters for tail in ("x", "x-é", "")]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", title_case(F.col("t"))).collect()
+    assert {t: cased for t, cased in rows} == {t: t.title() for t in texts}
+
+
+def test_numbers_at_the_edges_of_the_plain_form(spark):
+    cases = {"12\n": 12.0, "12\u0085": 12.0, "007.50": 7.5, "9" * 16: 1e16, "1" * 400: None, "1.": None, "12 3": None}
+    rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", coerce_numeric(F.col("t"))).collect()
+    assert dict(map(tuple, rows)) == cases
+
+
 def test_price_per_m2_rounds_on_the_scaled_double(spark):
     df = spark.createDataFrame([(8120.0, 8000.0), (500000.0, 80.0), (10.0, 0.0)], "p double, s double")
     assert [r[0] for r in df.select(L.price_per_m2(F.col("p"), F.col("s"))).collect()] == [1.01, 6250.0, None]

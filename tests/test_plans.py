@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from immostar import queries as Q
-from immostar.operators.fill import fill_group_mode
+from immostar.operators.fill import fill_group_median, fill_group_mode
 from immostar.operators.ordering import dense_positions
 from immostar.plans import listings as L
 from immostar.workspace import Workspace
@@ -61,3 +61,9 @@ def test_group_modes_are_broadcast_whatever_the_size_of_the_feed(spark, sf_small
     large = feed.join(feed.select(F.col("_row_id").alias("_other")), F.col("_row_id") == F.col("_other")).drop("_other")
     plan = plan_of(fill_group_mode(large, "ville", "quartier", Q.workspace(spark, "modes")))
     assert "BroadcastHashJoin [ville" in plan
+
+
+def test_group_medians_are_not_computed_again_by_later_steps(spark, data_root):
+    feed = L.prepare_feed(Q.read_feed(spark, os.path.join(data_root, "odd")))
+    ws = Workspace.from_session(spark, "tests", "plans").child(os.urandom(4).hex())
+    assert "Window" not in plan_of(fill_group_median(feed, "type_bien", ["etage"], ws))
