@@ -80,3 +80,15 @@ def test_pairs_seen_once_are_known(spark):
     row = katz.score(docs.where("doc_id = 2"), model).first()
     # Each of its three pairs was seen once, after a word seen three times.
     assert row.score == pytest.approx(3 * math.log10(katz.discounts([13, 1, 0, 0, 0, 0])[0] / 3))
+
+
+def test_frequent_words_and_small_groups_change_nothing(spark, monkeypatch):
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    want = sorted(katz.score(docs, katz.Model(docs)).collect())
+    for name, value in {"GROUP": 5, "OFTEN": 4, "PACKED": 12, "TOGETHER": 30, "HELD_ENTRIES": 8}.items():
+        monkeypatch.setattr(katz, name, value)
+    model = katz.Model(docs)
+    # Each group is one row whatever the number of its pairs, and the pairs of a frequent word are in several.
+    groups = [set(katz._keys(pa.chunked_array([[r.before]])).tolist()) for r in model.pairs.collect()]
+    assert len(groups) > 5 and max(sum(int(w) in g for g in groups) for w in model.groups.often) > 1
+    assert [pytest.approx(tuple(r)) for r in want] == [tuple(r) for r in sorted(katz.score(docs, model).collect())]
