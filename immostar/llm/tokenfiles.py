@@ -13,6 +13,7 @@ count. What a lost or repeated task leaves behind is in no manifest.
 
 from __future__ import annotations
 
+import array
 import functools
 import os
 import re
@@ -46,6 +47,14 @@ WITH_CHECKSUMS = 0x80
 NO_ID = -(1 << 63)
 #: Longest run of white space that is left to the tokenizer library, which fails on far longer ones.
 LONGEST_SPACE = 10_000
+#: Where a text can be cut: the vocabulary's pattern starts a new word at every space before something else than white space.
+CUT = re.compile(r" (?=\S)")
+#: A space at which a text cannot be cut.
+LOOSE_SPACE = re.compile(r" (?!\S)")
+#: New parts that the library encodes in one text.
+JOINED_PARTS = 200
+#: Parts of texts whose ids a worker keeps, before it starts anew.
+KEPT_PARTS = 300_000
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4")])
 FRAME = np.dtype([("stored", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 
@@ -147,7 +156,11 @@ class Reader:
 
 
 class Encoder:
-    """The tokenizer library on one thread, for texts of any kind."""
+    """The tokenizer library on one thread, for texts of any kind.
+
+    A text is cut at its spaces, and the library encodes each distinct part once
+    while its ids are kept. No token ever reaches across such a cut.
+    """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -157,12 +170,39 @@ class Encoder:
         self.library.no_padding()
         self.library.no_truncation()
         self.long_space = re.compile(rf"\s{{{LONGEST_SPACE}}}")
-
-    def __call__(self, texts: list[str]) -> Iterator[np.ndarray]:
+        #: Ids of the parts that follow a space, by the part without it.
+        self.known: dict[str, bytes] = {}
+        #: Bytes of text that each id stands for: a letter of the vocabulary is a byte, but added tokens are plain text.
+        self.sizes = np.zeros(max(self.library.get_vocab().values()) + 1, np.int64)
+        for token, i in self.library.get_vocab(with_added_tokens=False).items():
+            self.sizes[i] = len(token)
+        for i, token in self.library.get_added_tokens_decoder().items():
+            self.sizes[i] = len(token.content.encode())
+
+    def __call__(self, texts: list[str]) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        parts = [CUT.split(t) if LOOSE_SPACE.search(t) else t.split(" ") for t in texts]
+        first = self._encoded([p[0] for p in parts])
+        if len(self.known) > KEPT_PARTS:
+            self.known.clear()
+        self._learn(list(set().union(*(p[1:] for p in parts)).difference(self.known)))
+        for start, p in zip(first, parts):
+            yield start + b"".join(map(self.known.__getitem__, p[1:]))
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
         odd = {i for i, t in enumerate(texts) if len(t) > LONGEST_SPACE and self.long_space.search(t)}
         found = self.library.encode_batch_fast(["" if i in odd else t for i, t in enumerate(texts)], add_special_tokens=False)
-        for i, encoding in enumerate(found):
-            yield np.frombuffer(bpe.codec(self.vocabulary).encode(texts[i]), "<i4") if i in odd else encoding.ids
+        return [bpe.codec(self.vocabulary).encode(texts[i]) if i in odd else array.array("I", e.ids).tobytes() for i, e in enumerate(found)]
+
+    def _learn(self, parts: list[str]) -> None:
+        """Encode many parts in one text each time, and tell their ids apart by the bytes that they stand for."""
+        spaced = [" " + part for part in parts]
+        ids = np.frombuffer(b"".join(self._encoded(["".join(spaced[at:at + JOINED_PARTS]) for at in range(0, len(spaced), JOINED_PARTS)])), "<u4")
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(part.encode()) for part in spaced], dtype=np.int64)) + 1
+        data, start = ids.tobytes(), 0
+        for part, end in zip(parts, (ends * 4).tolist()):
+            self.known[part] = data[start:end]
+            start = end
 
 
 @functools.cache
@@ -193,7 +233,7 @@ def write_corpus(docs: DataFrame, folder: str, vocabulary: str, *, end: int, doc
                 if writer is None:
                     writer, number = Writer(path), part.column(2)[0].as_py()
                 for i, ids in zip(part.column(0).to_pylist(), encode([t or "" for t in part.column(1).to_pylist()])):
-                    data = np.asarray(ids, "<u4").tobytes() + mark
+                    data = ids + mark
                     writer.add(i, data)
                     docs_in, tokens = docs_in + 1, tokens + len(data) // 4
         if writer is not None:

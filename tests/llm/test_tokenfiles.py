@@ -76,6 +76,19 @@ def test_corpus_round_trip(spark, tmp_path):
     assert some == {5: [*library.encode(rows[295][1], add_special_tokens=False).ids, 2], 400: [2]}
 
 
+def test_repeated_words_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(T, "KEPT_PARTS", 20)
+    library, encoder, seen = Tokenizer.from_file(PATH), T.Encoder(PATH), []
+    texts = ["a b", "", " ", "  a  b ", " a\n b\n\n c \t d", "x<|endoftext|> y <|endoftext|>", "it's 12 34\u00a0 e\u3000f \u2028g", "\x1c \x1cq \x85 r", "I'll we 'll  'll", "\ud7ff \U0001f600 \u0301 \u180e z"]
+    for _ in range(3):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+    learn, encoder._learn = encoder._learn, lambda parts: seen.extend(parts) or learn(parts)
+    encoder.known.clear()
+    assert len(list(encoder(["to be or not to be " * 500 + "."] * 2))[0]) == 4 * 3001
+    assert sorted(seen) == [".", "be", "not", "or", "to"]
+
+
 def test_empty_table(spark, tmp_path):
     manifest = T.write_corpus(spark.createDataFrame([], "doc_id long, text string"), f"{tmp_path}/none", PATH, end=2)
     assert manifest.count() == 0 and T.read_corpus(manifest).count() == 0
